@@ -21,7 +21,7 @@ def parse_ymd(text: Column | str) -> Column:
         F.lpad(F.regexp_extract(t, _YMD, 2), 2, "0"),
         F.lpad(F.regexp_extract(t, _YMD, 3), 2, "0"),
     )
-    return F.when(t.rlike(_YMD), F.try_to_date(canonical, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_YMD), F.try_to_date(canonical, "yyyy-MM-dd"))
 
 
 def is_blank(text: Column | str) -> Column:
