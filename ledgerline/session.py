@@ -54,3 +54,39 @@ def work_dir(spark: SparkSession, label: str) -> str:
         root = root[len("file:"):]
     path = os.path.join(root, "ledgerline-work", f"{label}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, stream batches).
+
+    Deployments normally pass the package with ``--py-files``; when the shared folder
+    is a local path (local runs and tests) a zip of the package is added here once per
+    application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = ensure_checkpoint_dir(spark)
+    if root.startswith("file:"):
+        root = root[len("file:"):]
+    if "://" in root:
+        _SHIPPED.add(app)
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = os.path.join(root, "ledgerline-pyfiles", uuid.uuid4().hex[:12])
+    os.makedirs(out_dir, exist_ok=True)
+    zpath = os.path.join(out_dir, "ledgerline.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(app)
