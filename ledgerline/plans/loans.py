@@ -100,7 +100,7 @@ def validate_feed(feed: DataFrame) -> DataFrame:
     return out.withColumn("is_valid", F.col("failed_fields").isNull()).drop("__blank", "__failed")
 
 
-def _priced_feed(valid: DataFrame, run_ts: dt.datetime) -> DataFrame:
+def _priced_feed(valid: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
     amount = F.col("t_requested_amount").cast("double")
     rate = F.col("t_interest_rate").cast("double")
     term = F.col("t_term_months").try_cast("int")
@@ -119,6 +119,7 @@ def _priced_feed(valid: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.when(collateral > 0, F.round(amount / collateral, 4)).alias("ltv_ratio"),
         parse_ymd("t_application_date").alias("application_date"),
         ts_lit(run_ts).alias("ingested_at"),
+        *keep,
     )
 
 
