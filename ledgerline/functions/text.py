@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters U+0000..U+0020 (space, tabs, line breaks and other
-# control characters), the set removed by Java's String.trim.
-_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters U+0000..U+0020 (space, tabs, line breaks and other control characters),
+# the set removed from both ends by Java's String.trim.
+CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
 
 def col(c: Column | str) -> Column:
@@ -16,7 +16,7 @@ def col(c: Column | str) -> Column:
 
 def trim_control(c: Column | str) -> Column:
     """Remove leading and trailing U+0000..U+0020; null stays null."""
-    return F.regexp_replace(col(c), _EDGE_CONTROL, "")
+    return F.btrim(col(c), F.lit(CONTROL_AND_SPACE))
 
 
 def digits_only(c: Column | str) -> Column:

@@ -29,7 +29,8 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst", max_hops:
         if new.isEmpty():
             break
         hops += 1
-        paths = paths.unionByName(new.withColumn("hops", F.lit(hops))).checkpoint(eager=True)
+        # Each round's pairs are checkpointed; the union only references those pieces.
+        paths = paths.unionByName(new.withColumn("hops", F.lit(hops)))
         frontier = new
     return paths
 

@@ -220,67 +220,63 @@ def expression_complexity_query(spark: SparkSession, root: str) -> DataFrame:
     return expression_complexity(parsed_jobs(spark, root))
 
 
+def _node_entries(n: Column) -> Column:
+    """A node's non-empty mapper expressions as (output_table, expression)."""
+    per_data = F.transform(
+        _empty_if_null(n["nodeData"]),
+        lambda d: F.concat(_entries(d["outputTables"], None), _entries(d["varTables"], F.lit("__var__"))),
+    )
+    return F.filter(F.flatten(per_data), lambda e: e["expression"].isNotNull() & (e["expression"] != ""))
+
+
+def _mapper_points(n: Column, connections: Column) -> Column:
+    """Expression points, extra-input points and multi-FLOW-schema points of one tMap node."""
+    entries = _node_entries(n)
+    expr_points = F.aggregate(entries, F.lit(0), lambda acc, e: acc + expression_points(e["expression"]))
+    multi_input = F.exists(
+        entries,
+        lambda e: (e["output_table"] == "__var__") | e["expression"].contains("row2") | e["expression"].contains("row3"),
+    )
+    unique = F.coalesce(_param(n, "UNIQUE_NAME"), F.lit(""))
+    sources = F.size(F.array_distinct(F.filter(
+        F.transform(F.filter(connections, lambda c: c["_target"] == unique), lambda c: c["_source"]),
+        lambda x: x.isNotNull(),
+    )))
+    flow_schemas = F.size(F.filter(_empty_if_null(n["metadata"]), lambda m: m["_connector"] == "FLOW"))
+    return F.struct(
+        expr_points.alias("points"),
+        (F.when(flow_schemas > 1, 15).otherwise(0)
+         + F.when(multi_input & (sources > 1), 10 * (sources - 1)).otherwise(0)).alias("extra"),
+    )
+
+
 def job_complexity(parsed: DataFrame) -> DataFrame:
     """Score, tier and effort per well-formed file.
 
-    Factor tables (components, expressions, connections, routines, parameters) are
-    aggregated per file and joined back on the file path; no step collects a job's
-    rows into Python.
+    Every factor is a property of one file, so the score is computed with
+    higher-order functions over the parsed arrays in a single narrow pass: no
+    shuffle, no join, and the XML is parsed once.
     """
-    jobs = well_formed(parsed).select(
-        *ID_COLS,
-        _count_arr(F.col("job.node")).alias("__components"),
-        _count_arr(F.col("job.connection")).alias("__connections"),
-        F.aggregate(_empty_if_null(F.col("job.context")), F.lit(0),
-                    lambda acc, c: acc + _count_arr(c["contextParameter"])).alias("__params"),
-        F.size(F.filter(_routine_list(F.col("job")), lambda r: ~r.isin(*SYSTEM_ROUTINES))).alias("__custom_routines"),
-    )
-    comps = job_components(parsed)
-    comp_agg = comps.groupBy("file_path").agg(
-        F.count_if(F.col("component_name") == "tDBRow").alias("__dbrows"),
-        F.count_distinct(F.when(F.col("db_version") != "", F.col("db_version"))).alias("__db_versions"),
-    )
-    nodes = _nodes(parsed).filter(F.col("n._componentName") == "tMap").select(
-        "file_path",
-        F.coalesce(_param(F.col("n"), "UNIQUE_NAME"), F.lit("")).alias("unique_name"),
-        F.size(F.filter(_empty_if_null(F.col("n.metadata")), lambda m: m["_connector"] == "FLOW")).alias("__flow_schemas"),
-    )
-    ex = job_mapper_expressions(parsed).filter(F.col("component_name") == "tMap").withColumn(
-        "__points", expression_points(F.col("expression"))
-    )
-    ex_agg = ex.groupBy("file_path", "unique_name").agg(
-        F.sum("__points").alias("__points"),
-        F.max((F.col("output_table") == "__var__") | F.col("expression").contains("row2") | F.col("expression").contains("row3")).alias("__multi_input"),
-    )
-    conns = job_connections(parsed).groupBy("file_path", F.col("target").alias("unique_name")).agg(
-        F.count_distinct("source").alias("__sources")
-    )
-    mappers = nodes.join(ex_agg, ["file_path", "unique_name"], "left").join(conns, ["file_path", "unique_name"], "left")
-    per_mapper = mappers.select(
-        "file_path",
-        F.coalesce("__points", F.lit(0)).alias("__points"),
-        F.when(F.col("__flow_schemas") > 1, 15).otherwise(0).alias("__flow_pts"),
-        F.when(F.coalesce("__multi_input", F.lit(False)) & (F.coalesce("__sources", F.lit(0)) > 1),
-               10 * (F.col("__sources") - 1)).otherwise(0).alias("__join_pts"),
-    )
-    mapper_agg = per_mapper.groupBy("file_path").agg(
-        F.sum("__points").alias("__expr_points"), F.sum("__flow_pts").alias("__flow_pts"), F.sum("__join_pts").alias("__join_pts")
-    )
-    j = jobs.join(comp_agg, "file_path", "left").join(mapper_agg, "file_path", "left")
-    c = F.col("__components")
-    e = F.coalesce(F.col("__expr_points"), F.lit(0))
+    job = F.col("job")
+    nodes = _empty_if_null(job["node"])
+    conns = _empty_if_null(job["connection"])
+    mappers = F.transform(F.filter(nodes, lambda n: n["_componentName"] == "tMap"), lambda n: _mapper_points(n, conns))
+    versions = F.array_distinct(F.filter(F.transform(nodes, lambda n: _param(n, "DB_VERSION")),
+                                         lambda v: v.isNotNull() & (v != "")))
+    c = F.size(nodes)
+    e = F.aggregate(mappers, F.lit(0), lambda acc, m: acc + m["points"])
+    params = F.aggregate(_empty_if_null(job["context"]), F.lit(0), lambda acc, x: acc + _count_arr(x["contextParameter"]))
     score = (
         F.when(c >= 5, 10).when(c >= 3, 5).otherwise(0)
-        + F.when(F.col("__connections") >= 4, 10).otherwise(0)
+        + F.when(F.size(conns) >= 4, 10).otherwise(0)
         + F.when(e > 30, 25).when(e > 15, 15).when(e > 0, 5).otherwise(0)
-        + F.coalesce(F.col("__flow_pts"), F.lit(0))
-        + F.coalesce(F.col("__join_pts"), F.lit(0))
-        + 8 * F.col("__custom_routines")
-        + F.when(F.col("__params") > 5, 5).otherwise(0)
-        + 10 * F.coalesce(F.col("__dbrows"), F.lit(0))
-        + F.when(F.coalesce(F.col("__db_versions"), F.lit(0)) > 1, 10).otherwise(0)
+        + F.aggregate(mappers, F.lit(0), lambda acc, m: acc + m["extra"])
+        + 8 * F.size(F.filter(_routine_list(job), lambda r: ~r.isin(*SYSTEM_ROUTINES)))
+        + F.when(params > 5, 5).otherwise(0)
+        + 10 * F.size(F.filter(nodes, lambda n: n["_componentName"] == "tDBRow"))
+        + F.when(F.size(versions) > 1, 10).otherwise(0)
     ).cast("int")
-    j = j.withColumn("score", score)
+    j = well_formed(parsed).select(*ID_COLS, score.alias("score"))
     s = F.col("score")
     tier = F.when(s >= 60, "COMPLEX").when(s >= 30, "MODERATE").otherwise("STRAIGHTFORWARD")
     effort = F.when(s >= 60, 0.3 * s + 4).when(s >= 30, 0.2 * s + 2).otherwise(0.1 * s + 1)

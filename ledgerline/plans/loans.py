@@ -82,22 +82,21 @@ def _field_checks(t: dict[str, Column]) -> dict[str, Column]:
 
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Trimmed fields, per-line validity and failed field names; blank lines removed."""
-    trimmed = {c: trim_control(c) for c in FEED_FIELDS}
+    # Trim once into t_* columns; the checks read those columns instead of re-trimming.
+    trimmed = feed.select(
+        "file_name", "line_no", *[trim_control(c).alias(f"t_{c}") for c in FEED_FIELDS],
+        F.col("application_date").alias("raw_date"),
+    )
+    t = {c: F.col(f"t_{c}") for c in FEED_FIELDS}
     blank = None
     for c in FEED_FIELDS:
-        b = trimmed[c].isNull() | (trimmed[c] == "")
+        b = t[c].isNull() | (t[c] == "")
         blank = b if blank is None else (blank & b)
-    checks = _field_checks(trimmed)
+    checks = _field_checks(t)
     failed = F.concat_ws(";", *[F.when(~checks[c], F.lit(c)) for c in CHECKED_FIELDS])
-    out = feed.select(
-        "file_name", "line_no",
-        *[trimmed[c].alias(f"t_{c}") for c in FEED_FIELDS],
-        F.col("application_date").alias("raw_date"),
-        blank.alias("__blank"),
-        failed.alias("__failed"),
-    )
-    out = out.filter(~F.col("__blank")).withColumn("failed_fields", F.when(F.col("__failed") != "", F.col("__failed")))
-    return out.withColumn("is_valid", F.col("failed_fields").isNull()).drop("__blank", "__failed")
+    out = trimmed.filter(~blank).withColumn("__failed", failed)
+    out = out.withColumn("failed_fields", F.when(F.col("__failed") != "", F.col("__failed")))
+    return out.withColumn("is_valid", F.col("failed_fields").isNull()).drop("__failed")
 
 
 def _priced_feed(valid: DataFrame, run_ts: dt.datetime, keep: tuple[str, ...] = ()) -> DataFrame:
