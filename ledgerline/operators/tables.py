@@ -77,3 +77,18 @@ def missing_columns(df: DataFrame, required: Sequence[str], sep: str = ",") -> C
     """Names of the null required columns, joined; null when none is missing."""
     names = F.concat_ws(sep, *[F.when(F.col(c).isNull(), F.lit(c)) for c in required])
     return F.when(names != "", names)
+
+
+def map_columns(df: DataFrame, variables: Sequence[tuple[str, Column]], outputs: Sequence[Column | str]) -> DataFrame:
+    """Derive variables in order (later ones may read earlier ones), then project the outputs."""
+    for name, expr in variables:
+        df = df.withColumn(name, expr)
+    return df.select(*outputs)
+
+
+def fan_out(df: DataFrame, projections: dict[str, Sequence[Column | str]]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Send every row to several outputs from one scan: the input is persisted once and
+    each output is a projection of it.  Returns the persisted input (to unpersist after
+    the writes) and the outputs by name."""
+    shared = df.persist()
+    return shared, {name: shared.select(*cols) for name, cols in projections.items()}

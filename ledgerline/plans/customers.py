@@ -24,7 +24,7 @@ from ..operators.keys import surrogate_keys
 from ..operators.scd import current_versions, detect_changes, scd2_apply
 from ..operators.tables import rule_errors
 from ..session import work_dir
-from ..sources.tables import append_run, read_table, write_table
+from ..sources.tables import append_run, read_table, side_output, write_table
 from .common import BATCH_DATE, EFFECTIVE_DATE, RUN_TS, ts_lit
 
 STAGING_COLUMNS = [
@@ -151,7 +151,7 @@ def run_customer_validation(spark: SparkSession, root: str, results_path: str, r
     passed, rejects = split_validation(validated)
     label = run_ts.isoformat()
     append_run(passed, results_path, label, run_col="run")
-    append_run(rejects, rejects_path, label, run_col="run")
+    side_output(rejects, rejects_path, label)
     validated.unpersist()
     return results_path, rejects_path
 

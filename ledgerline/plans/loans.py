@@ -16,7 +16,7 @@ from ..functions.text import trim_control
 from ..operators.tables import latest_per_key, missing_columns, update_by_key, upsert
 from ..session import work_dir
 from ..sources.files import all_text_schema, read_delimited
-from ..sources.tables import append_run, read_table, write_table
+from ..sources.tables import append_run, read_table, side_output, write_table
 from .common import AS_OF, RUN_TS, date_lit, ts_lit
 from ..functions.dates import midnight_days_before
 
@@ -484,11 +484,11 @@ def run_loan_daily_cycle(spark: SparkSession, root: str, out_dir: str, run_ts: d
                                 os.path.join(out_dir, "loan_feed_quarantine"), run_ts)
     apps = read_table(spark, root, "loan_application")
     customers = read_table(spark, root, "customer_master")
-    append_run(scoring_quarantine(apps, customers), os.path.join(out_dir, "scoring_quarantine"), label, run_col="run")
+    side_output(scoring_quarantine(apps, customers), os.path.join(out_dir, "scoring_quarantine"), label)
     scores_path = os.path.join(out_dir, "loan_risk_scores", f"run={label}")
     write_table(loan_risk_scoring(apps, customers, read_table(spark, root, "loan_risk_scores"), run_ts), scores_path)
     scores = spark.read.parquet(scores_path)
-    append_run(status_update_log(apps, scores, as_of), os.path.join(out_dir, "loan_status_update_log"), label, run_col="run")
+    side_output(status_update_log(apps, scores, as_of), os.path.join(out_dir, "loan_status_update_log"), label)
     apps_path = os.path.join(out_dir, "loan_application", f"run={label}")
     write_table(loan_status_update(apps, scores, as_of, run_ts), apps_path)
     return apps_path

@@ -7,6 +7,7 @@ written in parallel; readers take an explicit schema and never infer.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -75,9 +76,14 @@ def write_delimited_extract(df: DataFrame, path: str, sep: str = "|") -> str:
     return path
 
 
+# Marks a quoted empty field while reading, so empty text and null stay distinct.
+_EMPTY_MARK = "\u0001empty\u0001"
+
+
 def read_delimited_extract(spark: SparkSession, path: str, schema: T.StructType, sep: str = "|") -> DataFrame:
-    """Read back an extract written by :func:`write_delimited_extract`."""
-    return (
+    """Read back an extract written by :func:`write_delimited_extract` (empty text stays
+    empty, an unquoted empty field is null)."""
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
@@ -88,5 +94,11 @@ def read_delimited_extract(spark: SparkSession, path: str, schema: T.StructType,
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
+        .option("emptyValue", _EMPTY_MARK)
         .csv(path)
     )
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ])

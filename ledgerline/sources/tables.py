@@ -83,3 +83,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     return _exists(spark, path)
+
+
+def side_output(df: DataFrame, path: str, run_label: str, run_col: str = "run") -> int:
+    """Append rejected, matched or updated rows to an audit table and return how many
+    were written; the count is observed during the write, not by collecting rows."""
+    from pyspark.sql import Observation
+
+    obs = Observation()
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    append_run(observed, path, run_label, run_col)
+    return int(obs.get.get("rows", 0))

@@ -107,3 +107,25 @@ def test_reachability_and_cycles(spark):
     assert rows(reach) == rows_of(expected)
     groups = strongly_connected_groups(reach)
     assert rows(groups) == rows_of([(u, g, n) for u, g, n in ref.cycles(expected)])
+
+
+def test_map_columns_and_fan_out(spark):
+    from ledgerline.operators.tables import fan_out, map_columns
+
+    df = spark.createDataFrame([(1, 2), (3, None)], "a int, b int")
+    out = map_columns(df, [("s", F.col("a") + F.coalesce("b", F.lit(0))), ("t", F.col("s") * 2)], ["a", "t"])
+    assert rows(out) == [(1, 6), (3, 6)]
+    shared, outs = fan_out(df, {"left": ["a"], "right": [F.col("b").alias("bb")]})
+    assert rows(outs["left"]) == [(1,), (3,)] and rows(outs["right"]) == rows_of([(2,), (None,)])
+    shared.unpersist()
+
+
+def test_side_output_counts_rows(spark):
+    from ledgerline.session import work_dir
+    from ledgerline.sources.tables import side_output
+
+    path = work_dir(spark, "test-side-output")
+    df = spark.createDataFrame([(i,) for i in range(7)], "x int")
+    assert side_output(df, path, "r1") == 7
+    assert side_output(df.filter("x < 3"), path, "r1") == 3
+    assert spark.read.parquet(path).count() == 3
