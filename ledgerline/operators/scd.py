@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
 from .keys import surrogate_keys
 from .tables import latest_per_key
 
@@ -59,8 +60,11 @@ def scd2_apply(
     rows twice changes nothing.
     """
     keys = list(keys)
+    ensure_checkpoint_dir(dim.sparkSession)
     ref = current_versions(dim, keys, start_col, sk_col, current_col)
-    changes = detect_changes(staged, ref, keys, tracked)
+    # Both the closing of old versions and the new versions read the change set:
+    # materialize it once in the reliable checkpoint instead of joining twice.
+    changes = detect_changes(staged, ref, keys, tracked).checkpoint(eager=True)
     changed_keys = changes.filter(F.col("change_type") == "CHANGED").select(*keys, F.lit(True).alias("__close"))
     eff = F.lit(effective_date).cast("date")
     closing = F.coalesce(F.col("__close"), F.lit(False)) & (F.col(current_col) == 1)

@@ -194,11 +194,12 @@ def payment_settlement(reconciliation: DataFrame, threshold: float = SETTLEMENT_
     )
 
 
-def mark_reconciled(payments: DataFrame, settlements: DataFrame, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Next incoming payments: every row of a settled payment becomes reconciled 'Y' at ``run_ts``."""
-    settled = settlements.select("payment_id").distinct()
+def mark_reconciled(payments: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Next incoming payments: every row of a settled payment becomes reconciled 'Y',
+    dated when it was settled."""
+    settled = settlements.groupBy("payment_id").agg(F.min("settled_at").alias("settled_at"))
     return update_by_key(payments, settled, ["payment_id"],
-                         {"reconciled": F.lit("Y"), "reconciled_date": ts_lit(run_ts)})
+                         {"reconciled": F.lit("Y"), "reconciled_date": F.col("settled_at")})
 
 
 def payment_settlement_query(spark: SparkSession, root: str) -> DataFrame:
@@ -234,9 +235,11 @@ def run_payment_daily_cycle(spark: SparkSession, payments: DataFrame, balances:
         earlier = spark.read.parquet(settle_path).filter(F.col("run") != label)
     settlements = payment_settlement(recon, SETTLEMENT_THRESHOLD, run_ts, earlier)
     append_run(settlements, settle_path, label, run_col="run")
+    # Every settlement on record is applied, so payments settled by a run that stopped
+    # before this write are marked too; re-marking gives the same values.
     all_settled = spark.read.parquet(settle_path)
     payments_path = os.path.join(out_dir, "incoming_payments", f"run={label}")
-    write_table(mark_reconciled(payments, all_settled.filter(F.col("run") == label), run_ts), payments_path)
+    write_table(mark_reconciled(payments, all_settled), payments_path)
     return {"reconciliation": recon_path, "report": report_path, "settlements": settle_path, "payments": payments_path,
             "run": label}
 

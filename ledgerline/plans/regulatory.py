@@ -16,7 +16,7 @@ from ..functions.money import currency_text, to_cents
 from ..operators.tables import delete_where
 from ..session import work_dir
 from ..sources.files import write_delimited_extract
-from ..sources.tables import append_run, read_table
+from ..sources.tables import append_run, read_table, write_table
 from .common import AS_OF, PERIOD_END, PERIOD_START, RUN_TS, date_lit, ts_lit
 
 RETENTION_MONTHS = 84
@@ -226,6 +226,20 @@ def regulatory_retention_purge_query(spark: SparkSession, root: str) -> DataFram
     return regulatory_retention_purge(read_table(spark, root, "compliance_reports"))
 
 
+def run_regulatory_retention(spark: SparkSession, root: str, out_dir: str, as_of: dt.date = AS_OF,
+                             retention_months: int = RETENTION_MONTHS) -> dict[str, str]:
+    """Write the archive file first, then the purged table as the next version.
+
+    The purge is computed from the same input as the archive and is written only
+    after the archive write has finished.
+    """
+    reports = read_table(spark, root, "compliance_reports")
+    archive_path = write_regulatory_archive(regulatory_archive(reports, as_of, retention_months), out_dir, as_of)
+    purged = regulatory_retention_purge(reports, as_of, retention_months)
+    next_path = write_table(purged, os.path.join(out_dir, "compliance_reports", f"as_of={as_of.isoformat()}"))
+    return {"archive": archive_path, "compliance_reports": next_path}
+
+
 REGULATORY_ARCHIVE_SQL = """
 SELECT report_id, report_type, quarter, generated_at, report_data FROM compliance_reports
 WHERE generated_at >= TIMESTAMP '2017-04-01 00:00:00' ORDER BY generated_at DESC, report_id

@@ -110,3 +110,50 @@ def test_payment_cycle_rerun_settles_nothing_new(spark, sf001):
     next_payments = spark.read.parquet(first["payments"])
     later = payments.run_payment_daily_cycle(spark, next_payments, bal, out, run_ts=dt.datetime(2024, 4, 2, 12))
     assert spark.read.parquet(later["settlements"]).filter(F.col("run") == later["run"]).count() == 0
+
+
+def test_retention_purge_law(spark, sf001):
+    out = work_dir(spark, "test-retention")
+    paths = regulatory.run_regulatory_retention(spark, sf001, out)
+    assert os.path.isdir(paths["archive"])
+    remaining = spark.read.parquet(paths["compliance_reports"])
+    reports = read_table(spark, sf001, "compliance_reports")
+    expected = regulatory.regulatory_archive(reports).unionByName(reports.filter(F.col("generated_at").isNull()))
+    assert sorted(map(tuple, remaining.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_nightly_batch_rerun_gives_same_tables(spark, sf001):
+    from ledgerline.plans import customers
+
+    out = work_dir(spark, "test-nightly")
+    first = customers.run_customer_nightly_batch(spark, sf001, out)
+    snap = {name: sorted(map(tuple, spark.read.parquet(os.path.join(out, name)).collect()), key=str)
+            for name in ("stg_customer", "customer_validation_results", "customer_validation_rejects")}
+    dim1 = sorted(map(tuple, spark.read.parquet(first).collect()), key=str)
+    second = customers.run_customer_nightly_batch(spark, sf001, out)
+    for name, rows in snap.items():
+        assert sorted(map(tuple, spark.read.parquet(os.path.join(out, name)).collect()), key=str) == rows
+    assert sorted(map(tuple, spark.read.parquet(second).collect()), key=str) == dim1
+    validated = customers.customer_validation_query(spark, sf001).count()
+    assert len(snap["customer_validation_results"]) + len(snap["customer_validation_rejects"]) == validated
+
+
+def test_loan_daily_cycle_rerun(spark, sf001):
+    out = work_dir(spark, "test-loan-cycle")
+    first = loans.run_loan_daily_cycle(spark, sf001, out)
+    rows1 = sorted(map(tuple, spark.read.parquet(first).collect()), key=str)
+    second = loans.run_loan_daily_cycle(spark, sf001, out)
+    assert sorted(map(tuple, spark.read.parquet(second).collect()), key=str) == rows1
+    staged = spark.read.parquet(os.path.join(out, "stg_loan_application"))
+    assert staged.count() == staged.select("application_id").distinct().count()
+
+
+def test_address_upsert_rerun_unchanged(spark, sf001):
+    from ledgerline.plans import addresses
+
+    out = work_dir(spark, "test-address-upsert")
+    corrections = read_table(spark, sf001, "address_corrections")
+    first = addresses.run_address_standardization(spark, corrections, os.path.join(out, "none"), os.path.join(out, "v1"))
+    second = addresses.run_address_standardization(spark, corrections, first, os.path.join(out, "v2"))
+    assert sorted(map(tuple, spark.read.parquet(first).collect()), key=str) == sorted(
+        map(tuple, spark.read.parquet(second).collect()), key=str)
