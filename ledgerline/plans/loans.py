@@ -15,7 +15,7 @@ from ..functions.money import currency_text, monthly_payment
 from ..functions.text import trim_control
 from ..operators.tables import latest_per_key, missing_columns, update_by_key, upsert
 from ..session import work_dir
-from ..sources.files import all_text_schema, read_delimited
+from ..sources.files import all_text_schema, read_landed_lines
 from ..sources.tables import append_run, read_table, side_output, write_table
 from .common import AS_OF, RUN_TS, date_lit, ts_lit
 from ..functions.dates import midnight_days_before
@@ -51,9 +51,8 @@ _INTEGER = r"\A-?[0-9]+\z"
 
 # ---------------------------------------------------------------- landed feed
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read landed application CSV files as all-text lines with their file name."""
-    df = read_delimited(spark, path, FEED_SCHEMA)
-    return df.withColumn("file_name", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+    """Read landed application CSV files as all-text lines keyed by file name and line number."""
+    return read_landed_lines(spark, path, FEED_FIELDS, glob="*.csv").drop("file_modified_at")
 
 
 def _field_checks(t: dict[str, Column]) -> dict[str, Column]:

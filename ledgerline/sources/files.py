@@ -102,3 +102,35 @@ def read_delimited_extract(spark: SparkSession, path: str, schema: T.StructType,
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in schema.fields
     ])
+
+
+def read_landed_lines(spark: SparkSession, path: str, columns: list[str], glob: str = "*.csv",
+                      sep: str = ",", header: bool = True) -> DataFrame:
+    """Landed delimited files as all-text lines with ``file_name``, ``line_no`` (1-based,
+    the header is line 1), the file's modification time and one text column per field.
+
+    Each file is read whole so lines keep their numbers; files are parsed in parallel.
+    Fields follow the CSV rules (``"`` quotes and escapes); lines do not span records.
+    """
+    files = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+        .text(path, wholetext=True)
+        .select(
+            F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_modified_at"),
+            F.col("value"),
+        )
+    )
+    lines = files.select(
+        "file_name", "file_modified_at",
+        F.posexplode(F.split(F.regexp_replace("value", r"(\r?\n)\z", ""), r"\r?\n")).alias("__i", "__line"),
+    ).withColumn("line_no", (F.col("__i") + 1).cast("int"))
+    if header:
+        lines = lines.filter(F.col("line_no") > 1)
+    schema = all_text_schema(columns)
+    parsed = F.from_csv(F.col("__line"), schema.simpleString(), {"sep": sep, "quote": '"', "escape": '"',
+                                                                 "ignoreLeadingWhiteSpace": "false",
+                                                                 "ignoreTrailingWhiteSpace": "false",
+                                                                 "mode": "PERMISSIVE"})
+    out = lines.select("file_name", "line_no", "file_modified_at", parsed.alias("__f"))
+    return out.select("file_name", "line_no", "file_modified_at", *[F.col("__f")[c].alias(c) for c in columns])

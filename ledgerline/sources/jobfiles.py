@@ -47,10 +47,9 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 def read_job_files(spark: SparkSession, path: str, glob: str = "*.item") -> DataFrame:
     """Read every job file below ``path`` (recursively) as ``file_path, content``."""
     df = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(path)
+        .text(path, wholetext=True)
     )
     return df.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content"))
 

@@ -220,3 +220,20 @@ def test_password_values_removed(spark):
     parsed = parse_job_files(_jobs_of(spark, ODD_FILES))
     rows = jobs.job_context_parameters(parsed).filter(F.col("param_type") == "id_Password").collect()
     assert rows and all(r.param_value is None for r in rows)
+
+
+def test_read_job_files_from_folder(spark):
+    import os
+
+    from ledgerline.session import work_dir
+    from ledgerline.sources.jobfiles import read_job_files
+
+    root = work_dir(spark, "test-job-folder")
+    for path, content in ODD_FILES:
+        full = os.path.join(root, path)
+        os.makedirs(os.path.dirname(full), exist_ok=True)
+        with open(full, "w", encoding="utf-8") as fh:
+            fh.write(content)
+    files = read_job_files(spark, root).withColumn("file_path", F.regexp_replace("file_path", r"^.*/(jobs/)", "$1"))
+    assert rows_of([tuple(r) for r in job_definition_load(parse_job_files(files)).collect()]) == rows_of(
+        ref.load(ref.parse(ODD_FILES)))
