@@ -92,3 +92,14 @@ def fan_out(df: DataFrame, projections: dict[str, Sequence[Column | str]]) -> tu
     the writes) and the outputs by name."""
     shared = df.persist()
     return shared, {name: shared.select(*cols) for name, cols in projections.items()}
+
+
+def lookup(main: DataFrame, ref: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str],
+           columns: Sequence[str]) -> DataFrame:
+    """Left lookup with at most one match per row: the reference row per key that is
+    greatest by ``order_by``.  The main side keeps its row count."""
+    keys = list(keys)
+    order_names = [o for o in order_by if isinstance(o, str)]
+    slim = ref.select(*keys, *dict.fromkeys([*order_names, *columns]))
+    one = latest_per_key(slim, keys, order_by).select(*keys, *columns)
+    return main.join(one, keys, "left")

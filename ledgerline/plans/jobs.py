@@ -409,3 +409,34 @@ def conversion_progress(manifest: DataFrame) -> DataFrame:
 
 def conversion_progress_query(spark: SparkSession, root: str) -> DataFrame:
     return conversion_progress(job_manifest_query(spark, root))
+
+
+def manifest_summary(manifest: DataFrame, scores: DataFrame) -> DataFrame:
+    """Portfolio totals of the manifest: jobs, domains, components, connections,
+    distinct target tables and total effort, in one aggregation pass.
+
+    Each job is exploded into its target tables (one row when it has none); per-job
+    totals are counted on the job's first row only.
+    """
+    j = manifest.join(scores.select("file_path", "effort_hours"), "file_path", "left")
+    rows = j.select("file_path", "domain", "components", "connections", "effort_hours",
+                    F.posexplode_outer("target_tables").alias("__pos", "__table"))
+    first = F.coalesce(F.col("__pos"), F.lit(0)) == 0
+    agg = rows.agg(
+        F.count_distinct("file_path").alias("total_jobs"),
+        F.count_distinct("domain").alias("domains"),
+        F.sum(F.when(first, F.size("components")).otherwise(0)).cast("bigint").alias("total_components"),
+        F.sum(F.when(first, F.size("connections")).otherwise(0)).cast("bigint").alias("total_connections"),
+        F.count_distinct("__table").alias("unique_target_tables"),
+        F.sum(F.when(first, F.col("effort_hours").cast("decimal(12,1)"))).alias("__effort"),
+    )
+    return agg.select(
+        "total_jobs", "domains", "total_components", "total_connections", "unique_target_tables",
+        F.coalesce(F.col("__effort").cast("double"), F.lit(0.0)).alias("total_effort_hours"),
+    )
+
+
+def manifest_summary_query(spark: SparkSession, root: str) -> DataFrame:
+    parsed = parsed_jobs(spark, root)
+    scores = job_complexity(parsed)
+    return manifest_summary(job_manifest(parsed, scores), scores)

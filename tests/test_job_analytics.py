@@ -237,3 +237,26 @@ def test_read_job_files_from_folder(spark):
     files = read_job_files(spark, root).withColumn("file_path", F.regexp_replace("file_path", r"^.*/(jobs/)", "$1"))
     assert rows_of([tuple(r) for r in job_definition_load(parse_job_files(files)).collect()]) == rows_of(
         ref.load(ref.parse(ODD_FILES)))
+
+
+def test_lineage_tables_and_manifest_summary(corpus):
+    parsed, pj = corpus
+    refs = ref.table_references(pj)
+    edges = ref.lineage_edges(refs)
+    tables = sorted({r[3] for r in refs})
+    expected = [(t, len({r[0] for r in refs if r[3] == t and r[4] == "WRITE"}),
+                 len({r[0] for r in refs if r[3] == t and r[4] == "READ"}), sum(1 for e in edges if e[2] == t)) for t in tables]
+    same(lineage.lineage_tables(lineage.table_references(jobs.job_components(parsed))), expected)
+    good = ref.good(pj)
+    scores = {s[0]: s for s in ref.job_complexity(pj)}
+    targets = set()
+    for j in good:
+        for n in j["root"].findall("node"):
+            t = ref.last_param(n, "TABLE")
+            if "Output" in n.get("componentName", "") and t:
+                targets.add(t.strip('"'))
+    total_effort = ref.effort_round(sum(scores[j["file_path"]][6] for j in good))
+    expected_summary = [(len(good), len({j["domain"] for j in good}), sum(len(j["root"].findall("node")) for j in good),
+                         sum(len(j["root"].findall("connection")) for j in good), len(targets), total_effort)]
+    scored = jobs.job_complexity(parsed)
+    same(jobs.manifest_summary(jobs.job_manifest(parsed, scored), scored), expected_summary)

@@ -129,3 +129,13 @@ def test_side_output_counts_rows(spark):
     assert side_output(df, path, "r1") == 7
     assert side_output(df.filter("x < 3"), path, "r1") == 3
     assert spark.read.parquet(path).count() == 3
+
+
+def test_lookup_keeps_row_count(spark):
+    from ledgerline.operators.tables import lookup
+
+    main = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("z", 4)], "k string, x int")
+    ref_rows = spark.createDataFrame([("a", 1, "old"), ("a", 5, "new"), ("b", 2, "only"), ("b", 2, "also")], "k string, o int, v string")
+    out = lookup(main, ref_rows, ["k"], ["o"], ["v"])
+    assert out.count() == 4
+    assert rows(out) == rows_of([("a", 1, "new"), ("a", 2, "new"), ("b", 3, "only"), ("z", 4, None)])
