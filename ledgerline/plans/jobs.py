@@ -191,92 +191,91 @@ def _occurrences(text: Column, token: str) -> Column:
     return ((F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))) / len(token)).cast("int")
 
 
-def expression_points(e: Column) -> Column:
-    """Conversion-complexity points of one mapper expression."""
-    def has(s):
-        return e.contains(s)
-
-    pts = (
-        F.when(has("?") & has(":"), 5 + 3 * _occurrences(e, "?")).otherwise(0)
-        + F.when(has(".replaceAll(") | has(".replace("), 3).otherwise(0)
-        + F.when(has(".substring("), 2).otherwise(0)
-        + F.when(has(".contains(") | has(".matches("), 3).otherwise(0)
-        + 2 * _occurrences(e, "&&") + 2 * _occurrences(e, "||")
-        + F.when(e.rlike(r"[A-Z][a-zA-Z]+\.[A-Za-z0-9_]+\("), 4).otherwise(0)
-        + F.when(has("Math."), 3).otherwise(0)
-        + F.when(has("Integer.parseInt") | has("(int)") | has("(double)"), 2).otherwise(0)
-        + F.greatest(F.lit(0), F.floor(F.length(e) / 80).cast("int") - 1)
-    )
-    return pts.cast("int")
+def points_sql(e: str) -> str:
+    """Conversion-complexity points of the expression text ``e`` (a SQL expression)."""
+    return f"""(
+      CASE WHEN contains({e}, '?') AND contains({e}, ':') THEN 5 + 3 * (length({e}) - length(replace({e}, '?', ''))) ELSE 0 END
+      + CASE WHEN contains({e}, '.replaceAll(') OR contains({e}, '.replace(') THEN 3 ELSE 0 END
+      + CASE WHEN contains({e}, '.substring(') THEN 2 ELSE 0 END
+      + CASE WHEN contains({e}, '.contains(') OR contains({e}, '.matches(') THEN 3 ELSE 0 END
+      + 2 * CAST((length({e}) - length(replace({e}, '&&', ''))) DIV 2 AS INT)
+      + 2 * CAST((length({e}) - length(replace({e}, '||', ''))) DIV 2 AS INT)
+      + CASE WHEN {e} RLIKE '[A-Z][a-zA-Z]+[.][A-Za-z0-9_]+[(]' THEN 4 ELSE 0 END
+      + CASE WHEN contains({e}, 'Math.') THEN 3 ELSE 0 END
+      + CASE WHEN contains({e}, 'Integer.parseInt') OR contains({e}, '(int)') OR contains({e}, '(double)') THEN 2 ELSE 0 END
+      + greatest(0, CAST(length({e}) DIV 80 AS INT) - 1))"""
+
+
+def expression_points(column: str) -> Column:
+    """Conversion-complexity points of the expression text in ``column``."""
+    return F.expr(points_sql(column)).cast("int")
 
 
 def expression_complexity(parsed: DataFrame) -> DataFrame:
     ex = job_mapper_expressions(parsed)
     return ex.select("file_path", "domain", "job_name", "position", "output_table", "expression",
-                     expression_points(F.col("expression")).alias("points"))
+                     expression_points("expression").alias("points"))
 
 
 def expression_complexity_query(spark: SparkSession, root: str) -> DataFrame:
     return expression_complexity(parsed_jobs(spark, root))
 
 
-def _node_entries(n: Column) -> Column:
-    """A node's non-empty mapper expressions as (output_table, expression)."""
-    per_data = F.transform(
-        _empty_if_null(n["nodeData"]),
-        lambda d: F.concat(_entries(d["outputTables"], None), _entries(d["varTables"], F.lit("__var__"))),
-    )
-    return F.filter(F.flatten(per_data), lambda e: e["expression"].isNotNull() & (e["expression"] != ""))
-
-
-def _mapper_points(n: Column, connections: Column) -> Column:
-    """Expression points, extra-input points and multi-FLOW-schema points of one tMap node."""
-    entries = _node_entries(n)
-    expr_points = F.aggregate(entries, F.lit(0), lambda acc, e: acc + expression_points(e["expression"]))
-    multi_input = F.exists(
-        entries,
-        lambda e: (e["output_table"] == "__var__") | e["expression"].contains("row2") | e["expression"].contains("row3"),
-    )
-    unique = F.coalesce(_param(n, "UNIQUE_NAME"), F.lit(""))
-    sources = F.size(F.array_distinct(F.filter(
-        F.transform(F.filter(connections, lambda c: c["_target"] == unique), lambda c: c["_source"]),
-        lambda x: x.isNotNull(),
-    )))
-    flow_schemas = F.size(F.filter(_empty_if_null(n["metadata"]), lambda m: m["_connector"] == "FLOW"))
-    return F.struct(
-        expr_points.alias("points"),
-        (F.when(flow_schemas > 1, 15).otherwise(0)
-         + F.when(multi_input & (sources > 1), 10 * (sources - 1)).otherwise(0)).alias("extra"),
-    )
+def _param_sql(node: str, name: str) -> str:
+    return f"try_element_at(filter(coalesce({node}.elementParameter, array()), p -> p._name = '{name}'), -1)._value"
+
+
+def _entries_sql(node: str) -> str:
+    """A node's non-empty mapper expressions as structs (output_table, expression)."""
+    def part(field: str, label: str) -> str:
+        return (f"flatten(transform(coalesce(d.{field}, array()), t -> transform(coalesce(t.mapperTableEntries, array()), "
+                f"e -> named_struct('output_table', {label}, 'expression', e._expression))))")
+
+    return (f"filter(flatten(transform(coalesce({node}.nodeData, array()), d -> concat({part('outputTables', 't._name')}, "
+            f"{part('varTables', chr(39) + '__var__' + chr(39))}))), x -> x.expression IS NOT NULL AND x.expression <> '')")
+
+
+def _score_sql() -> str:
+    """The job score over the parsed ``job`` struct, as one SQL expression."""
+    nodes = "coalesce(job.node, array())"
+    conns = "coalesce(job.connection, array())"
+    unique = f"coalesce({_param_sql('n', 'UNIQUE_NAME')}, '')"
+    entries = _entries_sql("n")
+    sources = (f"size(array_distinct(filter(transform(filter({conns}, c -> c._target = {unique}), c -> c._source), "
+               f"s -> s IS NOT NULL)))")
+    multi = (f"exists({entries}, x -> x.output_table = '__var__' OR contains(x.expression, 'row2') "
+             f"OR contains(x.expression, 'row3'))")
+    flow = "size(filter(coalesce(n.metadata, array()), m -> m._connector = 'FLOW'))"
+    mapper = (f"named_struct('points', aggregate({entries}, 0, (acc, x) -> acc + {points_sql('x.expression')}), "
+              f"'extra', CASE WHEN {flow} > 1 THEN 15 ELSE 0 END "
+              f"+ CASE WHEN {multi} AND {sources} > 1 THEN 10 * ({sources} - 1) ELSE 0 END)")
+    mappers = f"transform(filter({nodes}, n -> n._componentName = 'tMap'), n -> {mapper})"
+    expr_points = f"aggregate({mappers}, 0, (acc, m) -> acc + m.points)"
+    routines = ("flatten(transform(coalesce(job.parameters, array()), p -> transform(coalesce(p.routinesParameter, array()), "
+                "r -> coalesce(r._name, ''))))")
+    system = ", ".join(f"'{r}'" for r in SYSTEM_ROUTINES)
+    params = "aggregate(coalesce(job.context, array()), 0, (acc, x) -> acc + coalesce(size(x.contextParameter), 0))"
+    versions = (f"size(array_distinct(filter(transform({nodes}, n -> {_param_sql('n', 'DB_VERSION')}), "
+                f"v -> v IS NOT NULL AND v <> '')))")
+    return f"""CAST(
+      CASE WHEN size({nodes}) >= 5 THEN 10 WHEN size({nodes}) >= 3 THEN 5 ELSE 0 END
+      + CASE WHEN size({conns}) >= 4 THEN 10 ELSE 0 END
+      + CASE WHEN {expr_points} > 30 THEN 25 WHEN {expr_points} > 15 THEN 15 WHEN {expr_points} > 0 THEN 5 ELSE 0 END
+      + aggregate({mappers}, 0, (acc, m) -> acc + m.extra)
+      + 8 * size(filter({routines}, r -> NOT r IN ({system})))
+      + CASE WHEN {params} > 5 THEN 5 ELSE 0 END
+      + 10 * size(filter({nodes}, n -> n._componentName = 'tDBRow'))
+      + CASE WHEN {versions} > 1 THEN 10 ELSE 0 END AS INT)"""
 
 
 def job_complexity(parsed: DataFrame) -> DataFrame:
     """Score, tier and effort per well-formed file.
 
-    Every factor is a property of one file, so the score is computed with
-    higher-order functions over the parsed arrays in a single narrow pass: no
-    shuffle, no join, and the XML is parsed once.
+    Every factor is a property of one file, so the score is one expression of
+    higher-order functions over the parsed arrays, evaluated in a single narrow pass:
+    no shuffle, no join, and the XML is parsed once.
     """
-    job = F.col("job")
-    nodes = _empty_if_null(job["node"])
-    conns = _empty_if_null(job["connection"])
-    mappers = F.transform(F.filter(nodes, lambda n: n["_componentName"] == "tMap"), lambda n: _mapper_points(n, conns))
-    versions = F.array_distinct(F.filter(F.transform(nodes, lambda n: _param(n, "DB_VERSION")),
-                                         lambda v: v.isNotNull() & (v != "")))
-    c = F.size(nodes)
-    e = F.aggregate(mappers, F.lit(0), lambda acc, m: acc + m["points"])
-    params = F.aggregate(_empty_if_null(job["context"]), F.lit(0), lambda acc, x: acc + _count_arr(x["contextParameter"]))
-    score = (
-        F.when(c >= 5, 10).when(c >= 3, 5).otherwise(0)
-        + F.when(F.size(conns) >= 4, 10).otherwise(0)
-        + F.when(e > 30, 25).when(e > 15, 15).when(e > 0, 5).otherwise(0)
-        + F.aggregate(mappers, F.lit(0), lambda acc, m: acc + m["extra"])
-        + 8 * F.size(F.filter(_routine_list(job), lambda r: ~r.isin(*SYSTEM_ROUTINES)))
-        + F.when(params > 5, 5).otherwise(0)
-        + 10 * F.size(F.filter(nodes, lambda n: n["_componentName"] == "tDBRow"))
-        + F.when(F.size(versions) > 1, 10).otherwise(0)
-    ).cast("int")
-    j = well_formed(parsed).select(*ID_COLS, score.alias("score"))
+    j = well_formed(parsed).select(*ID_COLS, F.expr(_score_sql()).alias("score"))
     s = F.col("score")
     tier = F.when(s >= 60, "COMPLEX").when(s >= 30, "MODERATE").otherwise("STRAIGHTFORWARD")
     effort = F.when(s >= 60, 0.3 * s + 4).when(s >= 30, 0.2 * s + 2).otherwise(0.1 * s + 1)

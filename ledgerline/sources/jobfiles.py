@@ -65,11 +65,14 @@ def parse_job_files(files: DataFrame) -> DataFrame:
     file_name = F.element_at(parts, -1)
     domain = F.when(F.size(parts) >= 2, F.element_at(parts, -2)).otherwise(F.lit(""))
     parsed = F.from_xml(F.col("content"), JOB_SCHEMA, XML_OPTIONS)
+    # The one-element explode is an optimizer barrier: filters on the parsed struct are
+    # not pushed below it and projections are not collapsed into it, so each file is
+    # parsed exactly once however many columns read the struct.
     out = files.select(
         "file_path",
         domain.alias("domain"),
         _job_name(file_name).alias("job_name"),
-        parsed.alias("job"),
+        F.explode(F.array(parsed)).alias("job"),
     )
     out = out.withColumn("job_id", F.concat_ws("/", "domain", "job_name"))
     return out.withColumn("well_formed", F.col("job").isNotNull() & F.col("job._corrupt_record").isNull())

@@ -93,7 +93,7 @@ def test_income_bracket_and_delinquency(spark):
 
 def test_expression_point_vectors(spark):
     df = spark.createDataFrame([("row1.A",), ("Math.abs(a - b)",), ("row1.EMAIL != null ? row1.EMAIL.toLowerCase() : null",)], "e string")
-    assert [r[0] for r in df.select(jobs.expression_points(F.col("e"))).collect()] == [0, 7, 12]
+    assert [r[0] for r in df.select(jobs.expression_points("e")).collect()] == [0, 7, 12]
 
 
 def test_payment_cycle_rerun_settles_nothing_new(spark, sf001):
