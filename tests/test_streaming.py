@@ -101,3 +101,41 @@ def test_payment_stream_drops_repeated_deliveries(spark):
     everything = spark.createDataFrame([p1, p3, p1, p2], schema)
     assert table(sj.payment_match_table(spark, sink), "reconciled_at") == table(
         payments.match_as_of_payment_date(everything, balances), "reconciled_at")
+
+
+def test_feed_stream_survives_failure_between_writes(spark):
+    from pyspark.sql import functions as F
+
+    base = work_dir(spark, "test-feed-crash")
+    landing, sink, ckpt = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
+    marker = os.path.join(base, "failed-once")
+    schema = "file_name string, line_no int, " + ", ".join(f"{c} string" for c in loans.FEED_FIELDS)
+
+    def line(f, n, app_id, amount):
+        return (f, n, app_id, "C1", "AUTO", amount, "12", "6", "", "", "60000", "720", "2024-03-01", "NEW")
+
+    def failing_once(batch):
+        outs = sj.loan_feed_batch(batch)
+        if not os.path.exists(marker):
+            # Simulated crash: the staging write succeeds, the quarantine write fails.
+            open(marker, "w").close()
+            outs["loan_feed_quarantine"] = outs["loan_feed_quarantine"].withColumn(
+                "reason", F.raise_error(F.lit("simulated failure")))
+        return outs
+
+    a = [line("d1.csv", 2, "A1", "100"), line("d1.csv", 3, "A2", "bad")]
+    b = [line("d2.csv", 2, "A2", "300"), line("d2.csv", 3, "A3", "x1")]
+    land(spark, a, schema, landing, 1)
+    land(spark, b, schema, landing, 2)
+    try:
+        run(spark, landing, failing_once, sink, ckpt)
+    except Exception:
+        pass
+    assert os.path.exists(marker)
+    run(spark, landing, failing_once, sink, ckpt)
+    everything = spark.createDataFrame(a + b, schema)
+    assert table(sj.loan_feed_table(spark, sink), "ingested_at") == table(loans.loan_application_ingest(everything), "ingested_at")
+    q = sorted((r.file_name, r.line_no) for r in sj.loan_feed_quarantine(spark, sink).collect())
+    assert q == [("d1.csv", 3), ("d2.csv", 3)]
+    staged = spark.read.parquet(os.path.join(sink, "stg_loan_application"))
+    assert staged.count() == staged.select("file_name", "line_no").distinct().count()
