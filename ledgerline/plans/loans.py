@@ -8,7 +8,6 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.dates import date_text, parse_ymd
 from ..functions.money import currency_text, monthly_payment
@@ -17,7 +16,7 @@ from ..operators.tables import latest_per_key, missing_columns, update_by_key, u
 from ..session import work_dir
 from ..sources.files import all_text_schema, read_landed_lines
 from ..sources.tables import append_run, read_table, side_output, write_table
-from .common import AS_OF, RUN_TS, date_lit, ts_lit
+from .common import AS_OF, RUN_TS, ts_lit
 from ..functions.dates import midnight_days_before
 
 MODEL_VERSION = "v3.2"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..plans.addresses import CORRECTION_ORDER, STANDARDIZED_COLUMNS, standardize_corrections
 from ..plans.common import BATCH_DATE
-from ..plans.customers import STAGING_COLUMNS, customer_extract
+from ..plans.customers import customer_extract
 from ..plans.loans import _priced_feed, validate_feed
 from ..plans.payments import match_as_of_payment_date
 from ..session import work_dir
