@@ -139,3 +139,15 @@ def test_lookup_keeps_row_count(spark):
     out = lookup(main, ref_rows, ["k"], ["o"], ["v"])
     assert out.count() == 4
     assert rows(out) == rows_of([("a", 1, "new"), ("a", 2, "new"), ("b", 3, "only"), ("z", 4, None)])
+
+
+def test_vectorised_scores_equal_scalar_scores():
+    from ledgerline.operators.similarity import scores_batch
+
+    rnd = random.Random(11)
+    alphabet = "aabcdeéz ü美"
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(400)]
+    texts += ["x" * 200, "x" * 199 + "y", "", "a"]
+    pairs = [(rnd.choice(texts), rnd.choice(texts)) for _ in range(5000)] + [(t, t) for t in texts[:20]]
+    got = scores_batch([p[0] for p in pairs], [p[1] for p in pairs], chunk=256).tolist()
+    assert got == [score(a, b) for a, b in pairs]
