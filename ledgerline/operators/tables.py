@@ -1,6 +1,6 @@
 """Set-based table maintenance: latest row per key, upsert, keyed update, delete, rule splits.
 
-Row-by-row DML of the source jobs becomes one join per operation.  Every function
+Row-by-row DML becomes one join per operation.  Every function
 returns the next state of a table as a DataFrame; writing it is left to the caller.
 """
 

@@ -62,6 +62,7 @@ def test_feed_stream_quarantines_once(spark):
     landing, sink, ckpt = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
     schema = "file_name string, line_no int, " + ", ".join(f"{c} string" for c in loans.FEED_FIELDS)
 
+    # Made-up feed lines: a resent application, a bad amount, a blank line, an impossible date.
     def line(f, n, app_id, amount, date):
         return (f, n, app_id, "C1", " auto ", amount, "36", "5.5", "car", "", "50000", "700", date, "NEW")
 
@@ -84,6 +85,7 @@ def test_payment_stream_drops_repeated_deliveries(spark):
     landing, sink, ckpt = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
     schema = ("payment_id string, loan_id string, customer_id string, payment_amount double, payment_date date, "
               "payment_method string, reference_num string, reconciled string, reconciled_date timestamp_ntz")
+    # Made-up payments: P1 is delivered twice, P3 is already reconciled.
     p1 = ("P1", "L1", "C1", 100.0, dt.date(2024, 3, 31), "ach", None, "N", None)
     p2 = ("P2", "L1", "C1", 50.0, dt.date(2024, 2, 15), "ach", None, "N", None)
     p3 = ("P3", "L2", "C2", 10.0, dt.date(2024, 3, 31), "ach", None, "Y", None)
