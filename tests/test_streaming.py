@@ -141,3 +141,23 @@ def test_feed_stream_survives_failure_between_writes(spark):
     assert q == [("d1.csv", 3), ("d2.csv", 3)]
     staged = spark.read.parquet(os.path.join(sink, "stg_loan_application"))
     assert staged.count() == staged.select("file_name", "line_no").distinct().count()
+
+
+def test_customer_stream_restart(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from ledgerline.plans import customers
+
+    base = work_dir(spark, "test-customer-stream")
+    landing, sink, ckpt = (os.path.join(base, p) for p in ("landing", "sink", "checkpoint"))
+    cm = spark.read.parquet(os.path.join(sf001, "customer_master.parquet"))
+    first = cm.filter(F.col("customer_id") < "CUS0000000130")
+    rest = cm.filter(~(F.col("customer_id") < "CUS0000000130"))
+    first.coalesce(1).write.parquet(os.path.join(landing, "arrival=1"))
+    run(spark, landing, sj.customer_change_batch(), sink, ckpt, once=True)
+    rest.coalesce(1).write.parquet(os.path.join(landing, "arrival=2"))
+    run(spark, landing, sj.customer_change_batch(), sink, ckpt)
+    run(spark, landing, sj.customer_change_batch(), sink, ckpt)
+    got = sj.customer_change_table(spark, sink)
+    expected = customers.customer_extract(cm).select(*sj.CUSTOMER_STREAM_COLUMNS)
+    assert table(got, "etl_load_ts") == table(expected, "etl_load_ts")
