@@ -24,7 +24,7 @@ from ..operators.keys import surrogate_keys
 from ..operators.scd import current_versions, detect_changes, scd2_apply
 from ..operators.tables import rule_errors
 from ..session import work_dir
-from ..sources.tables import append_run, read_table, side_output, write_table
+from ..sources.tables import append_run, read_run_table, read_table, side_output, write_table
 from .common import BATCH_DATE, EFFECTIVE_DATE, RUN_TS, ts_lit
 
 STAGING_COLUMNS = [
@@ -411,7 +411,9 @@ def run_customer_nightly_batch(spark: SparkSession, root: str, out_dir: str,
     run_customer_extract(spark, root, staging, batch_date, run_ts)
     run_customer_validation(spark, root, os.path.join(out_dir, "customer_validation_results"),
                             os.path.join(out_dir, "customer_validation_rejects"), run_ts)
-    staged = spark.read.parquet(staging).filter(F.col("batch_date") == batch_date.isoformat()).drop("batch_date")
+    staged_schema = customer_extract(read_table(spark, root, "customer_master"), batch_date, run_ts).schema
+    staged = read_run_table(spark, staging, staged_schema, "batch_date").filter(
+        F.col("batch_date") == batch_date.isoformat()).drop("batch_date")
     nxt = customer_dimension_load(staged, read_table(spark, root, "dim_customer"), effective_date)
     dim_path = os.path.join(out_dir, "dim_customer", f"as_of={effective_date.isoformat()}")
     return write_table(nxt, dim_path)

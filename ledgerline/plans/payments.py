@@ -15,7 +15,7 @@ from ..functions.money import CENTS, amount_valid, currency_text, to_cents
 from ..operators.tables import update_by_key
 from ..session import work_dir
 from ..sources.files import write_csv_report
-from ..sources.tables import append_run, path_exists, read_table, write_table
+from ..sources.tables import append_run, read_run_table, read_table, write_table
 from .common import AS_OF, RECON_DATE, RUN_TS, date_lit, ts_lit
 
 TOLERANCE = 0.01
@@ -227,27 +227,28 @@ def run_payment_daily_cycle(spark: SparkSession, payments: DataFrame, balances:
     recon_path = os.path.join(out_dir, "payment_reconciliation")
     matched = payment_match(payments, balances, recon_date, TOLERANCE, run_ts)
     append_run(matched, recon_path, recon_date.isoformat(), run_col="recon_date")
-    recon = spark.read.parquet(recon_path).filter(F.col("recon_date") == recon_date.isoformat()).drop("recon_date")
+    recon = read_run_table(spark, recon_path, matched.schema, "recon_date").filter(
+        F.col("recon_date") == recon_date.isoformat()).drop("recon_date")
     report_path = write_discrepancy_report(payment_discrepancy(recon, as_of, report_date), out_dir, report_date)
     settle_path = os.path.join(out_dir, "payment_settlement")
-    earlier = None
-    if path_exists(spark, settle_path):
-        earlier = spark.read.parquet(settle_path).filter(F.col("run") != label)
+    settlement_schema = payment_settlement(recon).schema
+    earlier = read_run_table(spark, settle_path, settlement_schema).filter(F.col("run") != label)
     settlements = payment_settlement(recon, SETTLEMENT_THRESHOLD, run_ts, earlier)
     append_run(settlements, settle_path, label, run_col="run")
     # Every settlement on record is applied, so payments settled by a run that stopped
     # before this write are marked too; re-marking gives the same values.
-    all_settled = spark.read.parquet(settle_path)
+    all_settled = read_run_table(spark, settle_path, settlement_schema)
     payments_path = os.path.join(out_dir, "incoming_payments", f"run={label}")
     write_table(mark_reconciled(payments, all_settled), payments_path)
     return {"reconciliation": recon_path, "report": report_path, "settlements": settle_path, "payments": payments_path,
-            "run": label}
+            "run": label, "settlement_schema": settlement_schema}
 
 
 def payment_daily_cycle_query(spark: SparkSession, root: str) -> DataFrame:
     paths = run_payment_daily_cycle(spark, read_table(spark, root, "incoming_payments"),
                                     read_table(spark, root, "loan_balance"), work_dir(spark, "payment_daily_cycle"))
-    return spark.read.parquet(paths["settlements"]).filter(F.col("run") == paths["run"]).drop("run")
+    settled = read_run_table(spark, paths["settlements"], paths["settlement_schema"])
+    return settled.filter(F.col("run") == paths["run"]).drop("run")
 
 
 PAYMENT_DAILY_CYCLE_SQL = PAYMENT_SETTLEMENT_SQL

@@ -16,7 +16,7 @@ from ..functions.money import currency_text, to_cents
 from ..operators.tables import delete_where
 from ..session import work_dir
 from ..sources.files import write_delimited_extract
-from ..sources.tables import append_run, read_table, write_table
+from ..sources.tables import append_run, read_run_table, read_table, write_table
 from .common import AS_OF, PERIOD_END, PERIOD_START, RUN_TS, date_lit, ts_lit
 
 RETENTION_MONTHS = 84
@@ -278,7 +278,9 @@ def quarter_end_reporting_query(spark: SparkSession, root: str) -> DataFrame:
     parts = [
         read_delimited_extract(spark, paths["cfpb_extract"], all_text_schema(extract_cols)).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("cfpb_extract").alias("output"), F.lit(paths["cfpb_extract"]).alias("location"), "rows"),
-        spark.read.parquet(paths["occ_compliance_report"]).agg(F.count(F.lit(1)).alias("rows"))
+        read_run_table(spark, paths["occ_compliance_report"],
+                       occ_compliance_report(read_table(spark, root, "loan_portfolio_view")).schema, "run_quarter")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("occ_compliance_report").alias("output"), F.lit(paths["occ_compliance_report"]).alias("location"), "rows"),
         read_delimited_extract(spark, paths["regulatory_archive"], REPORT_SCHEMA).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("regulatory_archive").alias("output"), F.lit(paths["regulatory_archive"]).alias("location"), "rows"),

@@ -11,21 +11,21 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.jobfiles import job_definition_load, parse_job_files
-from ..sources.tables import read_table, write_table
+from ..sources.tables import read_run_table, read_table, write_table
 from . import jobs, lineage
-from .addresses import run_address_standardization
+from .addresses import address_standardization, run_address_standardization
 from .common import BATCH_DATE, RUN_TS
-from .customers import customer_extract, run_customer_validation
-from .dedup import run_dedup_customer
+from .customers import customer_extract, customer_validation, run_customer_validation, split_validation
+from .dedup import dedup_customer, dedup_log, run_dedup_customer
 
 
-def _output_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
+def _output_counts(spark: SparkSession, outputs: dict[str, tuple[str, object]]) -> DataFrame:
     """One row per written output: its name, location and row count (read back)."""
     parts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        read_run_table(spark, path, schema, "run").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("output"), F.lit(path).alias("location"), "rows"
         )
-        for name, path in outputs.items()
+        for name, (path, schema) in outputs.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -34,21 +34,32 @@ def _output_counts(spark: SparkSession, outputs: dict[str, str]) -> DataFrame:
 
 
 def run_data_quality_nightly(spark: SparkSession, root: str, out_dir: str, run_ts: dt.datetime = RUN_TS,
-                             batch_date: dt.date = BATCH_DATE) -> dict[str, str]:
-    """Validate customers, standardize address corrections and detect duplicates."""
+                             batch_date: dt.date = BATCH_DATE) -> dict[str, tuple[str, object]]:
+    """Validate customers, standardize address corrections and detect duplicates.
+
+    Returns each output's location and schema.
+    """
+    customers_table = read_table(spark, root, "customer_master")
     results, rejects = run_customer_validation(
         spark, root, os.path.join(out_dir, "customer_validation_results"), os.path.join(out_dir, "customer_validation_rejects"), run_ts
     )
+    passed, failed = split_validation(customer_validation(customers_table, run_ts))
     target = os.path.join(out_dir, "stg_address_standardized", "current")
+    corrections = read_table(spark, root, "address_corrections")
     addresses = run_address_standardization(
-        spark, read_table(spark, root, "address_corrections"), target,
+        spark, corrections, target,
         os.path.join(out_dir, "stg_address_standardized", f"run={run_ts.strftime('%Y%m%dT%H%M%S')}"), run_ts,
     )
-    staged = customer_extract(read_table(spark, root, "customer_master"), batch_date, run_ts)
+    staged = customer_extract(customers_table, batch_date, run_ts)
     dedup, log = run_dedup_customer(spark, staged, os.path.join(out_dir, "customer_dedup_results"),
                                     os.path.join(out_dir, "customer_dedup_log"), run_ts)
-    return {"customer_validation_results": results, "customer_validation_rejects": rejects,
-            "stg_address_standardized": addresses, "customer_dedup_results": dedup, "customer_dedup_log": log}
+    return {
+        "customer_validation_results": (results, passed.schema),
+        "customer_validation_rejects": (rejects, failed.schema),
+        "stg_address_standardized": (addresses, address_standardization(corrections, run_ts).schema),
+        "customer_dedup_results": (dedup, dedup_customer(staged, run_ts).schema),
+        "customer_dedup_log": (log, dedup_log(staged).schema),
+    }
 
 
 def data_quality_nightly_query(spark: SparkSession, root: str) -> DataFrame:
@@ -80,16 +91,22 @@ def run_migration_portfolio_analysis(spark: SparkSession, files: DataFrame, out_
         "top_expressions": jobs.top_expressions(jobs.job_mapper_expressions(parsed)),
         "conversion_progress": jobs.conversion_progress(manifest),
     }
-    paths = {name: write_table(df, os.path.join(out_dir, name)) for name, df in outputs.items()}
-    paths["job_manifest"] = jobs.write_manifest(manifest, os.path.join(out_dir, "migration_manifest.json"))
+    paths = {name: (write_table(df, os.path.join(out_dir, name)), df.schema) for name, df in outputs.items()}
+    paths["job_manifest"] = (jobs.write_manifest(manifest, os.path.join(out_dir, "migration_manifest.json")), manifest.schema)
     return paths
 
 
 def migration_portfolio_analysis_query(spark: SparkSession, root: str) -> DataFrame:
     paths = run_migration_portfolio_analysis(spark, read_table(spark, root, "job_files"), work_dir(spark, "migration_portfolio_analysis"))
-    manifest = paths.pop("job_manifest")
-    counts = _output_counts(spark, paths)
-    m = spark.read.json(manifest).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("job_manifest").alias("output"), F.lit(manifest).alias("location"), "rows"
-    )
-    return counts.unionByName(m)
+    manifest, manifest_schema = paths.pop("job_manifest")
+    parts = [
+        spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("output"), F.lit(path).alias("location"), "rows")
+        for name, (path, schema) in paths.items()
+    ]
+    parts.append(spark.read.schema(manifest_schema).json(manifest).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("job_manifest").alias("output"), F.lit(manifest).alias("location"), "rows"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -94,3 +94,18 @@ def side_output(df: DataFrame, path: str, run_label: str, run_col: str = "run")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     append_run(observed, path, run_label, run_col)
     return int(obs.get.get("rows", 0))
+
+
+def read_run_table(spark: SparkSession, path: str, schema, run_col: str = "run") -> DataFrame:
+    """Read a run-keyed table written by :func:`append_run` with its known schema.
+
+    A run with no rows writes no partition, so the table may hold no files yet; the
+    explicit schema makes that an empty table instead of a failed read.
+    """
+    from pyspark.sql import types as T
+
+    fields = [f for f in schema.fields if f.name != run_col] + [T.StructField(run_col, T.StringType())]
+    full = T.StructType(fields)
+    if not _exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
