@@ -16,7 +16,7 @@ from ..plans.loans import _priced_feed, validate_feed
 from ..plans.payments import match_as_of_payment_date
 from ..session import work_dir
 from ..sources.tables import table_path
-from .keyed_sink import read_all, read_keyed, run_to_end, stream_table
+from .keyed_sink import read_all, read_keyed, run_to_end, sink_schema, stream_table
 
 CUSTOMER_STREAM_COLUMNS = ["customer_id", "full_name", "ssn_masked", "email", "phone_primary", "full_address",
                            "account_status", "credit_score", "etl_load_ts"]
@@ -44,16 +44,18 @@ def run_customer_change_stream(spark: SparkSession, source: DataFrame, sink_dir:
     run_to_end(source, customer_change_batch(), sink_dir, checkpoint_dir)
 
 
-def customer_change_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+def customer_change_table(spark: SparkSession, sink_dir: str, schema=None) -> DataFrame:
     """Latest staged row per customer (greatest last_updated, then latest batch)."""
-    return read_keyed(spark, sink_dir, "stg_customer", ["customer_id"], ["last_updated", "batch_id"], CUSTOMER_STREAM_COLUMNS)
+    return read_keyed(spark, sink_dir, "stg_customer", ["customer_id"], ["last_updated", "batch_id"], CUSTOMER_STREAM_COLUMNS,
+                      schema)
 
 
 def customer_change_stream_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "customer_change_stream")
     src = stream_table(spark, table_path(root, "customer_master"))
     run_customer_change_stream(spark, src, os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
-    return customer_change_table(spark, os.path.join(base, "sink"))
+    schema = sink_schema(spark, customer_change_batch(), src.schema, "stg_customer")
+    return customer_change_table(spark, os.path.join(base, "sink"), schema)
 
 
 # ---------------------------------------------------------------- address corrections
@@ -61,18 +63,19 @@ def address_batch(batch: DataFrame) -> dict[str, DataFrame]:
     return {"stg_address_standardized": standardize_corrections(batch, _now())}
 
 
-def address_standardization_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+def address_standardization_table(spark: SparkSession, sink_dir: str, schema=None) -> DataFrame:
     """Per customer the line with the greatest received_at, file name, line number; late
     lines with older timestamps never replace newer ones."""
     return read_keyed(spark, sink_dir, "stg_address_standardized", ["customer_id"], CORRECTION_ORDER + ["batch_id"],
-                      STANDARDIZED_COLUMNS)
+                      STANDARDIZED_COLUMNS, schema)
 
 
 def address_standardization_stream_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "address_standardization_stream")
     src = stream_table(spark, table_path(root, "address_corrections"))
     run_to_end(src, address_batch, os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
-    return address_standardization_table(spark, os.path.join(base, "sink"))
+    schema = sink_schema(spark, address_batch, src.schema, "stg_address_standardized")
+    return address_standardization_table(spark, os.path.join(base, "sink"), schema)
 
 
 # ---------------------------------------------------------------- application feed
@@ -85,19 +88,21 @@ def loan_feed_batch(batch: DataFrame) -> dict[str, DataFrame]:
     return {"stg_loan_application": priced, "loan_feed_quarantine": quarantine}
 
 
-def loan_feed_table(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return read_keyed(spark, sink_dir, "stg_loan_application", ["application_id"], ["file_name", "line_no"], INGEST_COLUMNS)
+def loan_feed_table(spark: SparkSession, sink_dir: str, schema=None) -> DataFrame:
+    return read_keyed(spark, sink_dir, "stg_loan_application", ["application_id"], ["file_name", "line_no"], INGEST_COLUMNS,
+                      schema)
 
 
-def loan_feed_quarantine(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return read_all(spark, sink_dir, "loan_feed_quarantine", ["file_name", "line_no", "reason"])
+def loan_feed_quarantine(spark: SparkSession, sink_dir: str, schema=None) -> DataFrame:
+    return read_all(spark, sink_dir, "loan_feed_quarantine", ["file_name", "line_no", "reason"], schema)
 
 
 def loan_feed_stream_query(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "loan_feed_stream")
     src = stream_table(spark, table_path(root, "loan_application_feed"))
     run_to_end(src, loan_feed_batch, os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
-    return loan_feed_table(spark, os.path.join(base, "sink"))
+    schema = sink_schema(spark, loan_feed_batch, src.schema, "stg_loan_application")
+    return loan_feed_table(spark, os.path.join(base, "sink"), schema)
 
 
 # ---------------------------------------------------------------- payments
@@ -108,9 +113,9 @@ def payment_match_batch(balances: DataFrame):
     return fn
 
 
-def payment_match_table(spark: SparkSession, sink_dir: str) -> DataFrame:
+def payment_match_table(spark: SparkSession, sink_dir: str, schema=None) -> DataFrame:
     """One row per payment: its first reconciliation (repeated deliveries are dropped)."""
-    return read_keyed(spark, sink_dir, "payment_reconciliation", ["payment_id"], [-F.col("batch_id")], MATCH_COLUMNS)
+    return read_keyed(spark, sink_dir, "payment_reconciliation", ["payment_id"], [-F.col("batch_id")], MATCH_COLUMNS, schema)
 
 
 def payment_match_stream_query(spark: SparkSession, root: str) -> DataFrame:
@@ -118,4 +123,5 @@ def payment_match_stream_query(spark: SparkSession, root: str) -> DataFrame:
     balances = spark.read.parquet(table_path(root, "loan_balance"))
     src = stream_table(spark, table_path(root, "incoming_payments"))
     run_to_end(src, payment_match_batch(balances), os.path.join(base, "sink"), os.path.join(base, "checkpoint"))
-    return payment_match_table(spark, os.path.join(base, "sink"))
+    schema = sink_schema(spark, payment_match_batch(balances), src.schema, "payment_reconciliation")
+    return payment_match_table(spark, os.path.join(base, "sink"), schema)

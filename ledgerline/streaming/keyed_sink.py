@@ -71,15 +71,33 @@ def run_to_end(stream: DataFrame, batch_fn: BatchFn, sink_dir: str, checkpoint_d
     q.awaitTermination()
 
 
-def read_keyed(spark: SparkSession, sink_dir: str, name: str, keys: Sequence[str],
-               order_by: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
-    """The maintained table: one row per key, greatest by ``order_by`` over all batches."""
-    path = os.path.join(sink_dir, name)
+def sink_schema(spark: SparkSession, batch_fn: BatchFn, source_schema: T.StructType, name: str) -> T.StructType:
+    """The schema ``batch_fn`` writes for output ``name`` (plus ``batch_id``), from an empty input."""
+    out = batch_fn(spark.createDataFrame([], source_schema))[name]
+    return T.StructType(out.schema.fields + [T.StructField("batch_id", T.LongType())])
+
+
+def _read_sink(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    if schema is None:
+        if not path_exists(spark, path):
+            raise FileNotFoundError(path)
+        return spark.read.parquet(path)
     if not path_exists(spark, path):
-        raise FileNotFoundError(path)
-    rows = spark.read.parquet(path)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_keyed(spark: SparkSession, sink_dir: str, name: str, keys: Sequence[str],
+               order_by: Sequence[Column | str], columns: Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+    """The maintained table: one row per key, greatest by ``order_by`` over all batches.
+
+    Pass the sink ``schema`` (see :func:`sink_schema`) so a sink that has received no
+    rows yet reads as an empty table.
+    """
+    rows = _read_sink(spark, os.path.join(sink_dir, name), schema)
     return latest_per_key(rows, keys, order_by).select(*columns)
 
 
-def read_all(spark: SparkSession, sink_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(os.path.join(sink_dir, name)).select(*columns)
+def read_all(spark: SparkSession, sink_dir: str, name: str, columns: Sequence[str],
+             schema: T.StructType | None = None) -> DataFrame:
+    return _read_sink(spark, os.path.join(sink_dir, name), schema).select(*columns)
