@@ -24,8 +24,10 @@ def reachability(edges: DataFrame, src: str = "src", dst: str = "dst", max_hops:
     frontier = paths.select("src", "dst")
     hops = 1
     while max_hops is None or hops < max_hops:
-        step = frontier.select("src", F.col("dst").alias("__mid")).join(e, "__mid").select("src", "dst").distinct()
-        new = step.join(paths.select("src", "dst"), ["src", "dst"], "left_anti").checkpoint(eager=True)
+        step = frontier.select("src", F.col("dst").alias("__mid")).join(e, "__mid").select("src", "dst")
+        # Anti-join first: the distinct then reuses its (src, dst) partitioning, two
+        # shuffles per round instead of three.
+        new = step.join(paths.select("src", "dst"), ["src", "dst"], "left_anti").distinct().checkpoint(eager=True)
         if new.isEmpty():
             break
         hops += 1
