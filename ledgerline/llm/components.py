@@ -1,0 +1,42 @@
+"""Connected components of links held in a DataFrame.
+
+Each round lets every vertex hand its larger neighbours its smallest one, and then does the
+same towards the smaller neighbours, until all links point at the smallest member.  Rounds
+grow with the logarithm of the longest chain.  Every round is written to the shared folder;
+no links are gathered on the driver or in one Python process.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from .base import stored
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = F.least("a", F.min("b").over(Window.partitionBy("a")))
+    large = both.select("a", "b", least.alias("m")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    large = large.where("a != b").distinct()
+    least = F.min("b").over(Window.partitionBy("a"))
+    small = large.select("a", "b", least.alias("m"))
+    moved = small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return small.select("a", F.col("m").alias("b")).unionByName(moved).distinct()
+
+
+def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``(id, component)`` for every vertex that isn't the smallest of its component.
+
+    Links are undirected; self-links, repeated links and links with a null end are ignored.
+    """
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    links = stored(links.where(f"a != b and {'a'} is not null").distinct(), "links")
+    seen = None
+    while True:
+        # A vertex that points at one smaller vertex which itself points nowhere is done.
+        state = links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if tuple(state) == seen or state[0] == 0:
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        seen = tuple(state)
+        links = stored(_stars(links), "links")
