@@ -16,6 +16,8 @@ _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NO_LETTER = np.ones(256, bool)
+_NO_LETTER[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -35,28 +37,35 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _piece_words(data: bytes) -> np.ndarray:
+def _piece_words(data: bytes, gap: np.ndarray, head: int | None) -> np.ndarray:
     b = np.frombuffer(data, np.uint8)
     inside = np.zeros(len(b) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[b]
+    inside[1:-1] = ~gap[b]
     edge = np.flatnonzero(np.diff(inside))
     start, end = edge[::2], edge[1::2]
+    if head:
+        end = np.minimum(end, start + head)
     total = np.zeros(len(b) + 1, np.uint64)
     np.cumsum(_BYTES[b] * _power("up", _BASE, len(b)), out=total[1:])
     return _mix((total[end] - total[start]) * _power("down", _INVERSE, len(b) + 1)[start])
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash per word of ``text``, in order; long texts are read in pieces cut at spaces."""
+def word_hashes(text: str, letters_only: bool = False, head: int | None = None) -> np.ndarray:
+    """One hash per word of ``text``, in order; long texts are read in pieces cut at spaces.
+
+    ``letters_only`` also ends words at ASCII punctuation; ``head`` hashes only so many first
+    bytes of each word.
+    """
+    gap = _NO_LETTER if letters_only else _SPACE
     data = text.encode("utf-8", "surrogatepass").lower()
     if len(data) <= PIECE:
-        return _piece_words(data)
+        return _piece_words(data, gap, head)
     out, at = [], 0
     while at < len(data):
         end = min(at + PIECE, len(data))
         while end < len(data) and not _SPACE[data[end]]:
             end += 1
-        out.append(_piece_words(data[at:end]))
+        out.append(_piece_words(data[at:end], gap, head))
         at = end
     return np.concatenate(out)
 
