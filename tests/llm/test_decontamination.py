@@ -44,7 +44,7 @@ def corpus(seed):
     items = [(k, prose(r.choice([0, 1, 3, 9, 10, 11, 25]) if k > 2 else 30)) for k in range(11)] + [(11, None), (12, "!?"), (0, prose(12))]
     items = [(k, t) for k, t in items if t is None or len(plain_words(t)) != 1] + [(40, "rareword")]
     docs = [(k, prose(r.randint(0, 60)) + " " + (r.choice(items)[1] or "") + "; " + prose(r.randint(0, 30))) for k in range(60)]
-    docs += [(90, None), (91, ""), (92, "a RareWord here"), (93, items[0][1].upper()), (93, items[0][1].upper()), (94, prose(30_000))]
+    docs += [(90, None), (91, ""), (92, "a RareWord here"), (93, items[0][1].replace("the", "The")), (93, items[0][1].replace("the", "The")), (94, prose(30_000))]
     return docs, items
 
 
