@@ -425,3 +425,31 @@ def customer_nightly_batch_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 CUSTOMER_NIGHTLY_BATCH_SQL = CUSTOMER_DIMENSION_LOAD_SQL
+
+
+# ---------------------------------------------------------------- versions as of a date
+def application_customer_as_of(apps: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Every application with the customer version that was valid on its application date.
+
+    A version holds from its start day up to, not including, its end day.  Of several, the
+    latest start and then the highest key is taken.
+    """
+    keys = ["application_id", "customer_id", "application_date"]
+    version = F.struct("eff_start_date", "dim_customer_sk", "full_name", "account_status", "credit_score")
+    valid = (F.col("eff_start_date") <= F.col("application_date")) & (
+        F.col("eff_end_date").isNull() | (F.col("eff_end_date") > F.col("application_date")))
+    found = apps.select(*keys).join(dimension.withColumnRenamed("customer_id", "__id"), (F.col("customer_id") == F.col("__id")) & valid, "left")
+    best = found.groupBy(*keys).agg(F.max(F.when(F.col("__id").isNotNull(), version)).alias("v"))
+    return best.select(*keys, "v.dim_customer_sk", "v.full_name", "v.account_status", "v.credit_score", "v.eff_start_date")
+
+
+def application_customer_as_of_query(spark: SparkSession, root: str) -> DataFrame:
+    return application_customer_as_of(read_table(spark, root, "loan_application"), read_table(spark, root, "dim_customer"))
+
+
+APPLICATION_CUSTOMER_AS_OF_SQL = """
+SELECT a.application_id, a.customer_id, a.application_date, d.dim_customer_sk, d.full_name, d.account_status, d.credit_score, d.eff_start_date
+FROM loan_application a LEFT JOIN dim_customer d ON a.customer_id = d.customer_id AND d.eff_start_date <= a.application_date
+     AND (d.eff_end_date IS NULL OR d.eff_end_date > a.application_date)
+QUALIFY row_number() OVER (PARTITION BY a.application_id ORDER BY d.eff_start_date DESC NULLS LAST, d.dim_customer_sk DESC) = 1
+"""

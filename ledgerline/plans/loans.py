@@ -381,11 +381,9 @@ def loan_risk_scoring(apps: DataFrame, customers: DataFrame, scores: DataFrame,
     return upsert(scores.select(*SCORE_COLUMNS), fresh, ["application_id"])
 
 
-def scoring_quarantine(apps: DataFrame, customers: DataFrame) -> DataFrame:
-    cand = scoring_candidates(apps, customers)
-    return cand.filter(F.col("interest_rate").isNull()).select(
-        "application_id", "customer_id", F.lit("interest_rate").alias("missing_columns")
-    )
+def scoring_quarantine(apps: DataFrame) -> DataFrame:
+    """What the required-column check reports is what scoring sets aside."""
+    return loan_application_required_check(apps)
 
 
 def loan_risk_scoring_query(spark: SparkSession, root: str) -> DataFrame:
@@ -482,7 +480,7 @@ def run_loan_daily_cycle(spark: SparkSession, root: str, out_dir: str, run_ts: d
                                 os.path.join(out_dir, "loan_feed_quarantine"), run_ts)
     apps = read_table(spark, root, "loan_application")
     customers = read_table(spark, root, "customer_master")
-    side_output(scoring_quarantine(apps, customers), os.path.join(out_dir, "scoring_quarantine"), label)
+    side_output(scoring_quarantine(apps), os.path.join(out_dir, "scoring_quarantine"), label)
     scores_path = os.path.join(out_dir, "loan_risk_scores", f"run={label}")
     write_table(loan_risk_scoring(apps, customers, read_table(spark, root, "loan_risk_scores"), run_ts), scores_path)
     scores = spark.read.parquet(scores_path)

@@ -57,6 +57,28 @@ WHERE rn = 1
 """
 
 
+# ---------------------------------------------------------------- restatements
+def loan_balance_restatements(balances: DataFrame) -> DataFrame:
+    """Each loan and due date that is stated with different amounts due, compared in cents."""
+    due = to_cents("monthly_payment_due")
+    stated = balances.groupBy("loan_id", "due_date").agg(F.min(due).alias("low"), F.max(due).alias("high"), F.count_distinct(due).alias("amounts"))
+    return stated.filter("amounts > 1").select(
+        "loan_id", "due_date", F.col("low").cast("double").alias("lowest_due"), F.col("high").cast("double").alias("highest_due"),
+        (F.col("high") - F.col("low")).cast("double").alias("difference"), "amounts")
+
+
+def loan_balance_restatements_query(spark: SparkSession, root: str) -> DataFrame:
+    return loan_balance_restatements(read_table(spark, root, "loan_balance"))
+
+
+LOAN_BALANCE_RESTATEMENTS_SQL = """
+SELECT loan_id, due_date, min(due)::DOUBLE AS lowest_due, max(due)::DOUBLE AS highest_due,
+       (max(due) - min(due))::DOUBLE AS difference, count(DISTINCT due)::BIGINT AS amounts
+FROM (SELECT loan_id, due_date, round(monthly_payment_due::VARCHAR::DECIMAL(38,18), 2)::DECIMAL(18,2) AS due FROM loan_balance)
+GROUP BY loan_id, due_date HAVING count(DISTINCT due) > 1
+"""
+
+
 # ---------------------------------------------------------------- reconciliation
 def classify(paid_cents, due_cents, tolerance: float):
     tol = F.lit(tolerance).cast(CENTS)
@@ -137,7 +159,19 @@ def run_payment_match(spark: SparkSession, root: str, reconciliation_path: str,
     """Append the reconciliation rows; a rerun for the same date replaces its own rows."""
     matched = payment_match(read_table(spark, root, "incoming_payments"), read_table(spark, root, "loan_balance"),
                             recon_date, TOLERANCE, run_ts)
-    return append_run(matched, reconciliation_path, recon_date.isoformat(), run_col="recon_date")
+    _append_reconciliation(matched, reconciliation_path, recon_date, run_ts.strftime("%Y%m%dT%H%M%S"))
+    return reconciliation_path
+
+
+def _append_reconciliation(matched: DataFrame, path: str, recon_date: dt.date, run: str) -> DataFrame:
+    """Add the payments that no earlier run of this date has reconciled; returns all rows of the date.
+
+    A rerun replaces only its own rows, so what earlier runs matched stays on record.
+    """
+    day = f"{path}/recon_date={recon_date.isoformat()}"
+    earlier = read_run_table(matched.sparkSession, day, matched.schema, "run").filter(F.col("run") != run)
+    append_run(matched.join(earlier.select("payment_id"), "payment_id", "left_anti").select(*matched.columns), day, run, "run")
+    return read_run_table(matched.sparkSession, day, matched.schema, "run").drop("run")
 
 
 # ---------------------------------------------------------------- discrepancy report
@@ -226,9 +260,7 @@ def run_payment_daily_cycle(spark: SparkSession, payments: DataFrame, balances:
     label = run_ts.strftime("%Y%m%dT%H%M%S")
     recon_path = os.path.join(out_dir, "payment_reconciliation")
     matched = payment_match(payments, balances, recon_date, TOLERANCE, run_ts)
-    append_run(matched, recon_path, recon_date.isoformat(), run_col="recon_date")
-    recon = read_run_table(spark, recon_path, matched.schema, "recon_date").filter(
-        F.col("recon_date") == recon_date.isoformat()).drop("recon_date")
+    recon = _append_reconciliation(matched, recon_path, recon_date, label)
     report_path = write_discrepancy_report(payment_discrepancy(recon, as_of, report_date), out_dir, report_date)
     settle_path = os.path.join(out_dir, "payment_settlement")
     settlement_schema = payment_settlement(recon).schema

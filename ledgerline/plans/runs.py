@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..session import work_dir
 from ..sources.jobfiles import job_definition_load, parse_job_files
-from ..sources.tables import read_run_table, read_table, write_table
+from ..sources.tables import path_exists, read_run_table, read_table, write_table
 from . import jobs, lineage
 from .addresses import address_standardization, run_address_standardization
 from .common import BATCH_DATE, RUN_TS
@@ -44,11 +44,15 @@ def run_data_quality_nightly(spark: SparkSession, root: str, out_dir: str, run_t
         spark, root, os.path.join(out_dir, "customer_validation_results"), os.path.join(out_dir, "customer_validation_rejects"), run_ts
     )
     passed, failed = split_validation(customer_validation(customers_table, run_ts))
-    target = os.path.join(out_dir, "stg_address_standardized", "current")
+    label = run_ts.strftime("%Y%m%dT%H%M%S")
+    states = os.path.join(out_dir, "stg_address_standardized")
+    # This night's corrections go onto the table that the latest earlier night left.
+    before = spark.read.parquet(states).filter(F.col("run") < label).agg(F.max("run")).first()[0] if path_exists(spark, states) else None
+    target = os.path.join(states, f"run={before}")
     corrections = read_table(spark, root, "address_corrections")
     addresses = run_address_standardization(
         spark, corrections, target,
-        os.path.join(out_dir, "stg_address_standardized", f"run={run_ts.strftime('%Y%m%dT%H%M%S')}"), run_ts,
+        os.path.join(states, f"run={label}"), run_ts,
     )
     staged = customer_extract(customers_table, batch_date, run_ts)
     dedup, log = run_dedup_customer(spark, staged, os.path.join(out_dir, "customer_dedup_results"),

@@ -8,6 +8,8 @@ new location and the caller promotes it.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,16 +63,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def append_run(df: DataFrame, path: str, run_label: str, run_col: str = "load_run") -> str:
     """Append one run's rows to a table partitioned by run.
 
-    The run's partition is overwritten, not added to, so repeating a run (after a
-    failure or by mistake) leaves a single copy of its rows.
+    The run's own partition is overwritten, not added to, so repeating a run (after a
+    failure or by mistake) leaves a single copy of its rows, and none if it has none.
     """
-    (
-        df.withColumn(run_col, F.lit(run_label))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_col)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/{run_col}={quote(run_label, safe='')}")
     return path
 
 

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.tables import latest_per_key
 from ..plans.addresses import CORRECTION_ORDER, STANDARDIZED_COLUMNS, standardize_corrections
 from ..plans.common import BATCH_DATE
 from ..plans.customers import customer_extract
@@ -33,8 +34,10 @@ def _now():
 # ---------------------------------------------------------------- customers
 def customer_change_batch(batch_date: dt.date = BATCH_DATE):
     def fn(batch: DataFrame) -> dict[str, DataFrame]:
-        staged = customer_extract(batch, batch_date).withColumn("etl_load_ts", _now())
-        keep = batch.select("customer_id", "last_updated")
+        # A batch may hold several changes of one customer; only the newest is staged.
+        newest = latest_per_key(batch, ["customer_id"], ["last_updated"])
+        staged = customer_extract(newest, batch_date).withColumn("etl_load_ts", _now())
+        keep = newest.select("customer_id", "last_updated")
         return {"stg_customer": staged.join(keep, "customer_id")}
 
     return fn

@@ -42,7 +42,7 @@ def test_null_rate_is_quarantined_not_scored(spark):
                                        "scored_at timestamp_ntz")
     out = loans.loan_risk_scoring(apps, customers, scores)
     assert [r.application_id for r in out.collect()] == ["A2"]
-    assert [r.application_id for r in loans.scoring_quarantine(apps, customers).collect()] == ["A1"]
+    assert [r.application_id for r in loans.scoring_quarantine(apps).collect()] == ["A1"]
     again = loans.loan_risk_scoring(apps, customers, out)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
 
