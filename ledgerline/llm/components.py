@@ -2,7 +2,7 @@
 
 Each round lets every vertex hand its larger neighbours its smallest one, and then does the
 same towards the smaller neighbours, until all links point at the smallest member.  Rounds
-grow with the logarithm of the longest chain.  Every round is written to the shared folder;
+grow with the logarithm of the longest chain.  Every second one is written to the shared folder;
 no links are gathered on the driver or in one Python process.
 """
 
@@ -31,7 +31,7 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     Links are undirected; self-links, repeated links and links with a null end are ignored.
     """
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
-    links = stored(links.where(f"a != b and {'a'} is not null").distinct(), "links")
+    links = stored(links.where("a != b and a is not null").distinct(), "links")
     seen = None
     while True:
         # A vertex that points at one smaller vertex which itself points nowhere is done.
@@ -39,4 +39,4 @@ def components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
         if tuple(state) == seen or state[0] == 0:
             return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
         seen = tuple(state)
-        links = stored(_stars(links), "links")
+        links = stored(_stars(_stars(links)), "links")

@@ -37,6 +37,9 @@ SIGNATURE_BITS = 1024
 #: Documents and characters of one block of a candidate group.
 BLOCK_DOCUMENTS = 3_000
 BLOCK_CHARS = 16_000_000
+#: Sets of a block that are compared with all others before the rest.
+HUBS = 16
+MARK_BITS = 24
 _STEPS = 10  # per doubling of a count
 
 
@@ -153,33 +156,61 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent
     across = side.min() != side.max()
     label, forest = np.arange(len(sets)), []
 
-    def similar(shared: np.ndarray, k: int, others: np.ndarray) -> np.ndarray:
-        return 100 * shared >= percent * (size[k] + size[others] - shared)
-
-    for k in range(len(sets)):
-        # Only sets of other groups, of a size that allows a link, are still to be compared.
+    def link(k: int) -> None:
+        """Compare one set with all that it isn't yet grouped with."""
         open_ = np.flatnonzero((label != label[k]) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k])))
         if across:
             open_ = open_[side[open_] != side[k]]
         if not len(open_):
-            continue
+            return
         own = token[begin[k] : begin[k + 1]]
         lengths = count[own]
         within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         shared = np.bincount(owner_by_token[np.repeat(start[own], lengths) + within], minlength=len(sets))[open_]
-        for j in open_[similar(shared, k, open_)]:
+        for j in open_[100 * shared >= percent * (size[k] + size[open_] - shared)]:
             if label[j] != label[k]:
                 forest.append((int(ids[k]), int(ids[j])))
-                label[label == label[j]] = label[k]
+                label[label == label[k]] = label[j]
+
+    # Sets of widely held shingles come first: they gather most of a large group of copies.
+    # Of a pair that isn't in the main group, one set at least still compares itself with all.
+    central = np.argsort(-np.add.reduceat(count[token], begin[:-1]) / size, kind="stable")
+    for k in central[:HUBS]:
+        link(k)
+    main = np.bincount(label).argmax()
+    inside = np.flatnonzero(label == main)[0]
+    for k in central[HUBS:]:
+        if label[k] != label[inside]:
+            link(k)
     return forest
 
 
+def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose id may be in ``ids``, by a bitmap of fixed size, so that few other texts are shuffled."""
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(1 << MARK_BITS))
+    maps = ids.select((at + 1).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits")).collect()
+    marks = np.zeros(1 << MARK_BITS, bool)
+    for part in maps:
+        bits = np.unpackbits(np.frombuffer(part.bits, np.uint8), bitorder="little")
+        marks[np.flatnonzero(bits) + (part.part - 1) * len(bits)] = True  # buckets count from 1
+    packed = np.packbits(marks)
+
+    @F.pandas_udf("boolean")
+    def marked(column: pd.Series) -> pd.Series:
+        k = column.to_numpy()
+        return pd.Series((packed[k >> 3] >> (7 - (k & 7))) & 1 == 1)
+
+    return documents.where(marked(at))
+
+
 def _verified(documents: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that span every group of truly similar documents."""
     groups = components(candidates)
     heads = groups.select(F.col("component").alias("id"), "component").distinct()
     members = groups.unionByName(heads).withColumnRenamed("id", "doc_id")
-    texts = documents.where("text is not null").select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    texts = documents.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    texts = _marked(texts, members).join(members, "doc_id")
     texts = stored(texts, "candidate-texts")
     most = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum(F.length("text")) / BLOCK_CHARS)
     sizes = texts.groupBy("component").agg(F.ceil(most).cast("int").alias("blocks"))
