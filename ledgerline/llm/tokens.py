@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .base import with_workers
+from .base import stored, with_workers
 
 #: How texts are split before merges, as published with the byte-level vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,6 +57,7 @@ def length_sums(lengths: DataFrame) -> DataFrame:
     """
     length = F.coalesce(F.col("tokens"), F.lit(0)).cast("long")
     counts = lengths.select(length.alias("context_limit")).groupBy("context_limit").agg(F.count(F.lit(1)).alias("documents"))
+    counts = stored(counts, "length-counts")  # read twice below, while texts are encoded once
     counts = counts.withColumn("span", F.floor(F.col("context_limit") / SPAN))
     mass = F.col("context_limit") * F.col("documents")
     spans = counts.groupBy("span").agg(F.sum("documents").alias("n"), F.sum(mass).alias("t"))
