@@ -8,19 +8,21 @@ no links are gathered on the driver or in one Python process.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .base import stored
 
 
+def _least(links: DataFrame) -> DataFrame:
+    return links.groupBy("a").agg(F.min("b").alias("m"))
+
+
 def _stars(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = F.least("a", F.min("b").over(Window.partitionBy("a")))
-    large = both.select("a", "b", least.alias("m")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    large = large.where("a != b").distinct()
-    least = F.min("b").over(Window.partitionBy("a"))
-    small = large.select("a", "b", least.alias("m"))
+    # A vertex with very many links is joined, not gathered by a window, so that its rows can be split among tasks.
+    via = _least(links).withColumnRenamed("a", "via")
+    large = links.join(via, F.col("b") == F.col("via"), "left").select("a", F.coalesce("m", "b").alias("b")).distinct()
+    small = large.join(_least(large), "a")
     moved = small.where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return small.select("a", F.col("m").alias("b")).unionByName(moved).distinct()
 

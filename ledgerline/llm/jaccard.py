@@ -40,6 +40,8 @@ BLOCK_CHARS = 16_000_000
 #: Sets of a block that are compared with all others before the rest.
 HUBS = 16
 MARK_BITS = 24
+#: Documents whose descriptions a task holds at once.
+SLICE = 500
 _STEPS = 10  # per doubling of a count
 
 
@@ -54,9 +56,8 @@ def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.text]
-            if sets:
-                total += np.bincount(_slot(np.concatenate(sets)), minlength=len(total))
+            for text in batch.text:
+                np.add.at(total, _slot(shingle_set(text, words)), 1)
         pack = zstandard.ZstdCompressor(level=1).compress
         if total.any():
             yield pd.DataFrame({"part": range(len(total) // part), "counts": [pack(p.tobytes()) for p in total.reshape(-1, part)]})
@@ -98,24 +99,24 @@ def _describe(documents: DataFrame, sketch: np.ndarray, words: int, percent: int
     usual = 2 * float(np.exp2(np.median(seen) / _STEPS)) if len(seen) else 1.0
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (b.iloc[k : k + SLICE] for b in batches for k in range(0, len(b), SLICE)):
             rows = []
             for i, text in zip(batch.doc_id, batch.text, strict=True):
                 s = shingle_set(text, words)
                 if not len(s):
-                    rows.append((i, 0, 0, 0, 0, [], []))
+                    rows.append((i, 0, 0, 0, 0, 0, [], []))
                     continue
                 first, least = prefix(s, sketch, usual, percent)
                 bits = np.zeros(SIGNATURE_BITS, np.uint8)
                 bits[(s & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64)] = 1
                 mixed = (s ^ (s >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
-                rows.append((i, len(s), int(s.sum().view(np.int64)), int(mixed.sum().view(np.int64)), least,
+                rows.append((i, len(text), len(s), int(s.sum().view(np.int64)), int(mixed.sum().view(np.int64)), least,
                              first.view(np.int64), np.packbits(bits).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "sum", "mix", "least", "prefix", "bits"])
+            out = pd.DataFrame(rows, columns=["doc_id", "chars", "n", "sum", "mix", "least", "prefix", "bits"])
             out["doc_id"] = out.doc_id.astype("Int64")
             yield out
 
-    kind = "doc_id long, n long, sum long, mix long, least int, prefix array<long>, bits array<long>"
+    kind = "doc_id long, chars long, n long, sum long, mix long, least int, prefix array<long>, bits array<long>"
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, kind)
 
 
@@ -204,19 +205,20 @@ def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
     return documents.where(marked(at))
 
 
-def _verified(documents: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(documents: DataFrame, sets: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that span every group of truly similar documents."""
     groups = components(candidates)
     heads = groups.select(F.col("component").alias("id"), "component").distinct()
     members = groups.unionByName(heads).withColumnRenamed("id", "doc_id")
+    # Blocks are counted on lengths alone, so that the texts of a large group never meet in one task.
+    most = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("chars") / BLOCK_CHARS)
+    sizes = members.join(sets.select("doc_id", "chars"), "doc_id").groupBy("component").agg(F.ceil(most).cast("int").alias("blocks"))
+    members = stored(members.join(sizes.where("blocks > 1"), "component", "left").fillna(1, "blocks"), "candidates")
     texts = documents.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     texts = _marked(texts, members).join(members, "doc_id")
-    texts = stored(texts, "candidate-texts")
-    most = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum(F.length("text")) / BLOCK_CHARS)
-    sizes = texts.groupBy("component").agg(F.ceil(most).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(block, k).alias("i"), F.greatest(block, k).alias("j")))
-    dealt = texts.join(sizes, "component").select("component", "doc_id", "text", block.alias("block"), F.explode(meets).alias("pair"))
+    dealt = texts.select("component", "doc_id", "text", block.alias("block"), F.explode(meets).alias("pair"))
 
     def verify(group: pd.DataFrame) -> pd.DataFrame:
         sets = [shingle_set(t, words) for t in group.text]
@@ -241,7 +243,7 @@ def jaccard_components(documents: DataFrame, words: int = 4, percent: int = 85)
     known = sets.where("n > 0 and doc_id is not null")
     first = stored(known.groupBy(same).agg(F.min("doc_id").alias("first")), "distinct-sets")
     once = known.join(first, [*(known[c] == first[c] for c in same), known.doc_id == first["first"]], "left_semi").dropDuplicates(["doc_id", *same])
-    links = _verified(documents, _candidates(once, percent), words, percent)
+    links = _verified(documents, known, _candidates(once, percent), words, percent)
     # Rows with one id but different sets are one document.
     again = known.join(first, same).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     twice = again.join(first.select(F.col("first").alias("a")), "a", "left_semi")
