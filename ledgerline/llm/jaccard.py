@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from .shingles import shingle_set
 
 #: Counters of the sketch, as a power of two; its size doesn't depend on the data.
 SKETCH_BITS = 21
+#: Sums by which the counts of all tasks are first gathered.
+SKETCH_SALTS = 64
 #: Documents of one shingle that are still paired with each other one by one.
 PAIRED = 48
 MOST_EXTRA = 7
@@ -58,23 +61,27 @@ def frequency_sketch(documents: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for text in batch.text:
                 np.add.at(total, _slot(shingle_set(text, words)), 1)
-        pack = zstandard.ZstdCompressor(level=1).compress
         if total.any():
-            yield pd.DataFrame({"part": range(len(total) // part), "counts": [pack(p.tobytes()) for p in total.reshape(-1, part)]})
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        unpack = zstandard.ZstdDecompressor().decompress
-        total = sum(np.frombuffer(unpack(c), np.int64) for c in group.counts)
-        scaled = np.minimum(_STEPS * np.log2(total + 1), 255).astype(np.uint8)
-        return pd.DataFrame({"part": [group.part.iat[0]], "counts": [scaled.tobytes()]})
-
-    kind = "part int, counts binary"
-    parts = documents.select("text").mapInPandas(count, kind).groupBy("part").applyInPandas(add, kind).collect()
-    sketch = np.zeros((1 << SKETCH_BITS) // part, object)
-    sketch[:] = [bytes(part)] * len(sketch)
+            pack = zstandard.ZstdCompressor(level=1).compress
+            salt = TaskContext.get().partitionId() % SKETCH_SALTS
+            yield pd.DataFrame({"part": range(len(total) // part), "salt": salt, "counts": [pack(p.tobytes()) for p in total.reshape(-1, part)]})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, unpack = np.zeros(part, np.int64), zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            for counts in batch.counts:
+                total += np.frombuffer(unpack(counts), np.int64)
+        yield pd.DataFrame({"part": batch.part[:1], "salt": 0, "counts": [zstandard.compress(total.tobytes(), 1)]})
+
+    kind = "part int, salt int, counts binary"
+    counts = documents.select("text").mapInPandas(count, kind)
+    # Every task sends counts, so they are added in two steps, and a few at a time.
+    parts = counts.groupBy("part", "salt").applyInPandas(add, kind).groupBy("part").applyInPandas(add, kind).collect()
+    sketch = np.zeros(((1 << SKETCH_BITS) // part, part), np.uint8)
     for p in parts:
-        sketch[p.part] = bytes(p.counts)
-    return np.frombuffer(b"".join(sketch), np.uint8)
+        total = np.frombuffer(zstandard.decompress(p.counts), np.int64)
+        sketch[p.part] = np.minimum(_STEPS * np.log2(total + 1), 255)
+    return sketch.ravel()
 
 
 def _needed(size: int, percent: int) -> int:
