@@ -42,6 +42,8 @@ BLOCK_DOCUMENTS = 3_000
 BLOCK_CHARS = 16_000_000
 #: Sets of a block that are compared with all others before the rest.
 HUBS = 16
+#: Owners of shingles that are counted at once.
+POSTINGS = 1 << 19
 MARK_BITS = 24
 #: Documents whose descriptions a task holds at once.
 SLICE = 500
@@ -151,18 +153,27 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sets of different sides, or of all if there is one side."""
+    """A spanning forest of the links between sets of different sides, or of all if there is one side.
+
+    The list ``sets`` is emptied, which frees its memory.
+    """
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
+    # The largest arrays of a task: kept short, and dropped as soon as they were used.
     tokens = np.concatenate(sets)
+    sets.clear()
     order = np.argsort(tokens, kind="stable")
-    owner_by_token = owner[order]
-    _, start, count = np.unique(tokens[order], return_index=True, return_counts=True)
-    token = np.empty(len(tokens), np.int64)
-    token[order] = np.repeat(np.arange(len(start)), count)
+    tokens = tokens[order]
+    new = np.concatenate([[True], tokens[1:] != tokens[:-1]])
+    del tokens
+    start = np.flatnonzero(new)
+    count = np.diff(start, append=len(new)).astype(np.int32)
+    token = np.empty(len(new), np.int32)
+    token[order] = np.cumsum(new, dtype=np.int32) - 1
+    owner_by_token = np.repeat(np.arange(len(size), dtype=np.int32), size)[order]
+    del order, new
     begin = np.concatenate([[0], np.cumsum(size)])
     across = side.min() != side.max()
-    label, forest = np.arange(len(sets)), []
+    label, forest = np.arange(len(size)), []
 
     def link(k: int) -> None:
         """Compare one set with all that it isn't yet grouped with."""
@@ -172,9 +183,12 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent
         if not len(open_):
             return
         own = token[begin[k] : begin[k + 1]]
-        lengths = count[own]
-        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-        shared = np.bincount(owner_by_token[np.repeat(start[own], lengths) + within], minlength=len(sets))[open_]
+        shared = np.zeros(len(size), np.int64)
+        for part in np.array_split(own, 1 + count[own].sum() // POSTINGS):
+            lengths = count[part]
+            within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            shared += np.bincount(owner_by_token[np.repeat(start[part], lengths) + within], minlength=len(size))
+        shared = shared[open_]
         for j in open_[100 * shared >= percent * (size[k] + size[open_] - shared)]:
             if label[j] != label[k]:
                 forest.append((int(ids[k]), int(ids[j])))
@@ -182,7 +196,7 @@ def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent
 
     # Sets of widely held shingles come first: they gather most of a large group of copies.
     # Of a pair that isn't in the main group, one set at least still compares itself with all.
-    central = np.argsort(-np.add.reduceat(count[token], begin[:-1]) / size, kind="stable")
+    central = np.argsort(-np.add.reduceat(count[token], begin[:-1], dtype=np.int64) / size, kind="stable")
     for k in central[:HUBS]:
         link(k)
     main = np.bincount(label).argmax()
@@ -227,9 +241,13 @@ def _verified(documents: DataFrame, sets: DataFrame, candidates: DataFrame, word
     meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(block, k).alias("i"), F.greatest(block, k).alias("j")))
     dealt = texts.select("component", "doc_id", "text", block.alias("block"), F.explode(meets).alias("pair"))
 
-    def verify(group: pd.DataFrame) -> pd.DataFrame:
-        sets = [shingle_set(t, words) for t in group.text]
-        return pd.DataFrame(link_sets(group.doc_id.to_numpy(), sets, group.block.to_numpy(), percent), columns=["a", "b"], dtype="int64")
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, sides, sets = [], [], []
+        for batch in batches:
+            ids.append(batch.doc_id.to_numpy())
+            sides.append(batch.block.to_numpy())
+            sets += [shingle_set(t, words) for t in batch.text]
+        yield pd.DataFrame(link_sets(np.concatenate(ids), sets, np.concatenate(sides), percent), columns=["a", "b"], dtype="int64")
 
     dealt = dealt.select("component", "pair.i", "pair.j", "doc_id", "text", "block")
     return dealt.groupBy("component", "i", "j").applyInPandas(verify, "a long, b long")
