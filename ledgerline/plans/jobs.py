@@ -187,10 +187,6 @@ def job_routine_declarations_query(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- complexity
-def _occurrences(text: Column, token: str) -> Column:
-    return ((F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))) / len(token)).cast("int")
-
-
 def points_sql(e: str) -> str:
     """Conversion-complexity points of the expression text ``e`` (a SQL expression)."""
     return f"""(
@@ -235,8 +231,8 @@ def _entries_sql(node: str) -> str:
             f"{part('varTables', chr(39) + '__var__' + chr(39))}))), x -> x.expression IS NOT NULL AND x.expression <> '')")
 
 
-def _score_sql() -> str:
-    """The job score over the parsed ``job`` struct, as one SQL expression."""
+def _score_terms() -> dict[str, str]:
+    """What a job's score counts, as SQL expressions over the parsed ``job`` struct."""
     nodes = "coalesce(job.node, array())"
     conns = "coalesce(job.connection, array())"
     unique = f"coalesce({_param_sql('n', 'UNIQUE_NAME')}, '')"
@@ -245,27 +241,54 @@ def _score_sql() -> str:
                f"s -> s IS NOT NULL)))")
     multi = (f"exists({entries}, x -> x.output_table = '__var__' OR contains(x.expression, 'row2') "
              f"OR contains(x.expression, 'row3'))")
-    flow = "size(filter(coalesce(n.metadata, array()), m -> m._connector = 'FLOW'))"
     mapper = (f"named_struct('points', aggregate({entries}, 0, (acc, x) -> acc + {points_sql('x.expression')}), "
-              f"'extra', CASE WHEN {flow} > 1 THEN 15 ELSE 0 END "
-              f"+ CASE WHEN {multi} AND {sources} > 1 THEN 10 * ({sources} - 1) ELSE 0 END)")
-    mappers = f"transform(filter({nodes}, n -> n._componentName = 'tMap'), n -> {mapper})"
-    expr_points = f"aggregate({mappers}, 0, (acc, m) -> acc + m.points)"
+              f"'flows', size(filter(coalesce(n.metadata, array()), m -> m._connector = 'FLOW')), "
+              f"'inputs', CASE WHEN {multi} THEN {sources} ELSE 0 END)")
     routines = ("flatten(transform(coalesce(job.parameters, array()), p -> transform(coalesce(p.routinesParameter, array()), "
                 "r -> coalesce(r._name, ''))))")
     system = ", ".join(f"'{r}'" for r in SYSTEM_ROUTINES)
-    params = "aggregate(coalesce(job.context, array()), 0, (acc, x) -> acc + coalesce(size(x.contextParameter), 0))"
-    versions = (f"size(array_distinct(filter(transform({nodes}, n -> {_param_sql('n', 'DB_VERSION')}), "
-                f"v -> v IS NOT NULL AND v <> '')))")
-    return f"""CAST(
-      CASE WHEN size({nodes}) >= 5 THEN 10 WHEN size({nodes}) >= 3 THEN 5 ELSE 0 END
-      + CASE WHEN size({conns}) >= 4 THEN 10 ELSE 0 END
-      + CASE WHEN {expr_points} > 30 THEN 25 WHEN {expr_points} > 15 THEN 15 WHEN {expr_points} > 0 THEN 5 ELSE 0 END
-      + aggregate({mappers}, 0, (acc, m) -> acc + m.extra)
-      + 8 * size(filter({routines}, r -> NOT r IN ({system})))
-      + CASE WHEN {params} > 5 THEN 5 ELSE 0 END
-      + 10 * size(filter({nodes}, n -> n._componentName = 'tDBRow'))
-      + CASE WHEN {versions} > 1 THEN 10 ELSE 0 END AS INT)"""
+    return {
+        "components": f"size({nodes})",
+        "connections": f"size({conns})",
+        "mappers": f"transform(filter({nodes}, n -> n._componentName = 'tMap'), n -> {mapper})",
+        "custom": f"filter({routines}, r -> NOT r IN ({system}))",
+        "params": "aggregate(coalesce(job.context, array()), 0, (acc, x) -> acc + coalesce(size(x.contextParameter), 0))",
+        "dynamic": f"size(filter({nodes}, n -> n._componentName = 'tDBRow'))",
+        "versions": (f"array_sort(array_distinct(filter(transform({nodes}, n -> {_param_sql('n', 'DB_VERSION')}), "
+                     f"v -> v IS NOT NULL AND v <> '')))"),
+    }
+
+
+_EXPRESSION_POINTS = "aggregate(mappers, 0, (acc, m) -> acc + m.points)"
+_SCORE = f"""CAST(
+    CASE WHEN components >= 5 THEN 10 WHEN components >= 3 THEN 5 ELSE 0 END
+    + CASE WHEN connections >= 4 THEN 10 ELSE 0 END
+    + CASE WHEN {_EXPRESSION_POINTS} > 30 THEN 25 WHEN {_EXPRESSION_POINTS} > 15 THEN 15 WHEN {_EXPRESSION_POINTS} > 0 THEN 5 ELSE 0 END
+    + aggregate(mappers, 0, (acc, m) -> acc + CASE WHEN m.flows > 1 THEN 15 ELSE 0 END + 10 * greatest(m.inputs - 1, 0))
+    + 8 * size(custom)
+    + CASE WHEN params > 5 THEN 5 ELSE 0 END
+    + 10 * dynamic
+    + CASE WHEN size(versions) > 1 THEN 10 ELSE 0 END AS INT)"""
+_FACTORS = f"""array_compact(concat(
+    array(CASE WHEN components >= 5 THEN concat(components, ' components') END,
+          CASE WHEN connections >= 4 THEN concat(connections, ' connections (multi-flow)') END,
+          CASE WHEN {_EXPRESSION_POINTS} > 30 THEN concat('Complex tMap expressions (score=', {_EXPRESSION_POINTS}, ')')
+               WHEN {_EXPRESSION_POINTS} > 15 THEN concat('Moderate tMap expressions (score=', {_EXPRESSION_POINTS}, ')') END),
+    transform(mappers, m -> CASE WHEN m.flows > 1 THEN concat('tMap has ', m.flows, ' output flows (split/reject)') END),
+    transform(mappers, m -> CASE WHEN m.inputs > 1 THEN concat('tMap joins ', m.inputs, ' input sources') END),
+    array(CASE WHEN size(custom) > 0 THEN concat('Custom routines: ', array_join(custom, ', ')) END,
+          CASE WHEN params > 5 THEN concat(params, ' context parameters') END),
+    array_repeat('Uses tDBRow (dynamic SQL execution)', dynamic),
+    array(CASE WHEN size(versions) > 1 THEN concat('Cross-database: ', array_join(versions, ', ')) END)))"""
+
+
+def _scored(parsed: DataFrame) -> DataFrame:
+    """Well-formed files with the counts behind their score, the score and its tier."""
+    terms = well_formed(parsed).select(*ID_COLS, F.explode(F.array(F.struct(
+        *[F.expr(sql).alias(name) for name, sql in _score_terms().items()]))).alias("terms"))
+    scored = terms.select(*ID_COLS, "terms.*").withColumn("score", F.expr(_SCORE))
+    s = F.col("score")
+    return scored.withColumn("tier", F.when(s >= 60, "COMPLEX").when(s >= 30, "MODERATE").otherwise("STRAIGHTFORWARD"))
 
 
 def job_complexity(parsed: DataFrame) -> DataFrame:
@@ -275,16 +298,19 @@ def job_complexity(parsed: DataFrame) -> DataFrame:
     higher-order functions over the parsed arrays, evaluated in a single narrow pass:
     no shuffle, no join, and the XML is parsed once.
     """
-    j = well_formed(parsed).select(*ID_COLS, F.expr(_score_sql()).alias("score"))
     s = F.col("score")
-    tier = F.when(s >= 60, "COMPLEX").when(s >= 30, "MODERATE").otherwise("STRAIGHTFORWARD")
     effort = F.when(s >= 60, 0.3 * s + 4).when(s >= 30, 0.2 * s + 2).otherwise(0.1 * s + 1)
-    return j.select("file_path", "job_id", "domain", "job_name", "score", tier.alias("tier"),
-                    F.bround(effort, 1).alias("effort_hours"))
+    return _scored(parsed).select("file_path", "job_id", "domain", "job_name", "score", "tier",
+                                  F.bround(effort, 1).alias("effort_hours"))
+
+
+def job_complexity_factors(parsed: DataFrame) -> DataFrame:
+    """The reasons behind each well-formed file's score, as texts to read; none for a plain job."""
+    return _scored(parsed).select("file_path", "job_id", "score", "tier", F.expr(_FACTORS).alias("factors"))
 
 
-def _count_arr(arr: Column) -> Column:
-    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr))
+def job_complexity_factors_query(spark: SparkSession, root: str) -> DataFrame:
+    return job_complexity_factors(parsed_jobs(spark, root))
 
 
 def job_complexity_query(spark: SparkSession, root: str) -> DataFrame:

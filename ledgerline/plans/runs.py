@@ -83,7 +83,7 @@ def run_migration_portfolio_analysis(spark: SparkSession, files: DataFrame, out_
         "job_definition_load": job_definition_load(parsed),
         "table_references": refs,
         "lineage_edges": edges,
-        "lineage_nodes": lineage.lineage_nodes(parsed, refs, edges),
+        "lineage_nodes": lineage.lineage_nodes(parsed, refs),
         "lineage_reachability": reach,
         "lineage_cycles": lineage.lineage_cycles(reach),
         "shared_parameters": lineage.shared_parameters(jobs.job_context_parameters(parsed)),

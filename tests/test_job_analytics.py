@@ -116,6 +116,32 @@ def test_complexity(corpus):
     same(jobs.job_complexity(parsed), ref.job_complexity(pj))
 
 
+def test_complexity_factors(spark):
+    # A made-up job with every factor: five components, a mapper with two inputs and two output flows.
+    expression = "Tools.clean(row2.a) ? b : c" + " &amp;&amp; d" * 14
+    content = f"""<Job>
+      <context>{'<contextParameter name="p"/>' * 6}</context>
+      <parameters><routinesParameter name="Numeric"/><routinesParameter name="Tools"/><routinesParameter name="Tools"/></parameters>
+      <node componentName="tMap"><elementParameter name="UNIQUE_NAME" value="map"/>
+        <metadata connector="FLOW"/><metadata connector="FLOW"/>
+        <nodeData><outputTables name="o"><mapperTableEntries name="x" expression="{expression}"/></outputTables></nodeData></node>
+      <node componentName="tDBRow"/><node componentName="tDBRow"/>
+      <node componentName="a"><elementParameter name="DB_VERSION" value="V2"/></node>
+      <node componentName="b"><elementParameter name="DB_VERSION" value="V1"/></node>
+      <connection source="a" target="map"/><connection source="b" target="map"/>
+      <connection source="map" target="c"/><connection source="map" target="d"/></Job>"""
+    files = _jobs_of(spark, [("jobs/x/full.item", content), ("jobs/x/plain.item", "<Job><node/></Job>")])
+    got = {r.file_path: r for r in jobs.job_complexity_factors(parse_job_files(files)).collect()}
+    assert got["jobs/x/plain.item"].factors == []
+    full = got["jobs/x/full.item"]
+    assert full.factors == [
+        "5 components", "4 connections (multi-flow)", "Complex tMap expressions (score=40)", "tMap has 2 output flows (split/reject)",
+        "tMap joins 2 input sources", "Custom routines: Tools, Tools", "6 context parameters", "Uses tDBRow (dynamic SQL execution)",
+        "Uses tDBRow (dynamic SQL execution)", "Cross-database: V1, V2",
+    ]
+    assert (full.score, full.tier) == (10 + 10 + 25 + 15 + 10 + 16 + 5 + 20 + 10, "COMPLEX")
+
+
 def test_dashboard(corpus):
     parsed, pj = corpus
     scores = ref.job_complexity(pj)
@@ -166,7 +192,7 @@ def test_lineage(corpus):
     expected_reach = ref.reachability(expected_edges)
     same(reach, expected_reach)
     same(lineage.lineage_cycles(reach), ref.cycles(expected_reach))
-    nodes = lineage.lineage_nodes(parsed, refs, edges)
+    nodes = lineage.lineage_nodes(parsed, refs)
     exp_nodes = []
     for jid, d, n in sorted({(j["job_id"], j["domain"], j["job_name"]) for j in ref.good(pj)}):
         exp_nodes.append((jid, d, n, sorted({r[3] for r in expected_refs if r[0] == jid and r[4] == "READ"}),
