@@ -20,7 +20,8 @@ from ..sources.tables import read_table
 from .base import stored
 from .components import components
 
-EDITS = 1
+#: A changed date or counter, or two typing errors.
+EDITS = 2
 #: Shorter lines repeat only if they are equal.
 SHORTEST = 20
 

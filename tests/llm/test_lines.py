@@ -56,6 +56,14 @@ def test_very_long_lines(spark):
     assert {x.doc_id: x.repeated for x in repeated_lines(df).collect()} == {1: [], 2: [0], 3: [0]}
 
 
+def test_two_changed_characters_make_a_copy(spark):
+    line = "Minutes of the meeting of 2021-03-14, with all decisions on the budget and the dates of the next ones. " * 2
+    changed = line.replace("03-14", "04-15", 1)
+    far = line.replace("03-14", "04-15").replace("2021", "2022")
+    df = spark.createDataFrame([(1, line), (2, changed), (3, far)], "doc_id long, text string")
+    assert {x.doc_id: x.repeated for x in repeated_lines(df).collect()} == {1: [], 2: [0], 3: []}
+
+
 def test_distance_equals_the_built_in_one(spark):
     r = random.Random(5)
     rows = [(a := "".join(r.choices("abc", k=r.randint(0, 12))), edited(r, a, r.randint(0, 4))) for _ in range(400)]
