@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .base import stored, with_workers
 from .embeddings import fit_centres
-from .toxicity import stem_codes
+from .shingles import stem_hashes
 
 #: Share of all tokens to keep.
 KEEP = 0.8
@@ -37,9 +37,9 @@ _WIDTH = 256
 
 
 def _word_use(text: str | None) -> tuple[np.ndarray, int]:
-    codes = stem_codes(text)
+    codes, words = stem_hashes(text or "")
     use = np.log1p(np.bincount((codes >> np.uint64(56)).astype(np.int64), minlength=_WIDTH))
-    return use + 1e-9, len(codes)
+    return use + 1e-9, words
 
 
 def topic_centres(documents: DataFrame) -> np.ndarray:

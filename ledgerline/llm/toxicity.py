@@ -4,7 +4,7 @@ Two zstandard dictionaries are trained on labelled texts.  The ordinary one hold
 common word stems; the toxic one holds the same and the stems that toxic texts use far more
 often than chance allows.  A text is read in windows of words, each word written as a fixed
 eight-byte code of its first letters, so that a match is always a whole stem and always worth
-several bytes.  The bytes that the toxic dictionary saves, at most in one window and in all,
+several bytes.  Where words aren't spaced, overlapping pieces of the text take their place.  The bytes that the toxic dictionary saves, at most in one window and in all,
 give the score through a logistic calibration on the same labelled texts.
 """
 
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .base import stored, with_workers
-from .shingles import word_hashes
+from .shingles import stem_hashes
 
-STEM_BYTES = 5
 WINDOW_WORDS = 16
 ORDINARY_STEMS = 3072
 TOXIC_STEMS = 1024
@@ -34,7 +33,7 @@ LEVEL = 6
 
 
 def stem_codes(text: str | None) -> np.ndarray:
-    return word_hashes(text or "", letters_only=True, head=STEM_BYTES)
+    return stem_hashes(text or "")[0]
 
 
 @dataclass
