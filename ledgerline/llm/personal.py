@@ -1,7 +1,8 @@
 """Finds personal data in whole texts: email and IP addresses, payment cards, phone numbers,
-bank accounts (IBAN) and social security numbers named as such.
+bank accounts (IBAN) and social security numbers named as such, contacts behind a scheme
+(``tel:``, ``mailto:``), and the user names and passwords that web addresses hold.
 
-An Aho-Corasick automaton finds anchors (at-signs, digits, plus signs, identifier cues);
+An Aho-Corasick automaton finds anchors (at-signs, digits, plus signs, schemes, identifier cues);
 small parsers then expand each anchor to its boundaries and validate what they read.  Spans
 count code points, the end exclusive.  Null and empty texts have no spans.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from functools import cache
+from itertools import product
 
 import ahocorasick
 import pandas as pd
@@ -21,14 +23,29 @@ from ..sources.tables import read_table
 from .base import with_workers
 
 BASE = ("email", "ip", "card", "phone")
-KINDS = (*BASE, "iban", "ssn")
+KINDS = (*BASE, "iban", "ssn", "contact", "login")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+")
-_IBAN = re.compile(r"[\s:]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
-_SSN = re.compile(r"[\s:#]*((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![0-9-])")
+_NAMED = r"[\s:#=]*(?:(?:is|no|nr|number)\b[\s.:#=]*)?"
+_IBAN = re.compile(_NAMED + r"([A-Za-z]{2}[0-9]{2}(?: ?[A-Za-z0-9]){11,30})")
+_SSN = re.compile(_NAMED + r"((?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4})(?![0-9-])", re.I)
+_NUMBER = re.compile(r" ?([+(]{0,2}[0-9][0-9()./ -]*[0-9])")
+_ADDRESS = re.compile(r"""([^\s<>"'?;,&@]{1,254}?(?:@|%40)[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*)""")
+_LOGIN = re.compile(r"""([^\s<>"'/?#@]+)@""")
+#: Cues and schemes in either case, with the kind that they announce.
+_CUES = {"iban": "iban", "ssn": "ssn", "social security": "ssn", "://": "login"} | dict.fromkeys(
+    ("tel:", "sms:", "fax:", "callto:", "mailto:", "sip:", "sips:", "xmpp:"), "contact")
+_NUMBERED = ("tel:", "sms:", "fax:", "callto:")
+#: Characters of an account number by country; elsewhere it ends with its run of letters and digits.
+_IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 
 
 @cache
@@ -36,8 +53,11 @@ def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for digit in "0123456789":
         found.add_word(digit, "digit")
-    for word, kind in (("@", "email"), ("+", "phone"), ("IBAN", "iban"), ("SSN", "ssn")):
+    for word, kind in (("@", "email"), ("+", "phone")):
         found.add_word(word, kind)
+    for cue in _CUES:
+        for letters in product(*({c.lower(), c.upper()} for c in cue)):
+            found.add_word("".join(letters), cue)
     found.make_automaton()
     return found
 
@@ -74,14 +94,38 @@ def _expand(kind: str, text: str, at: int, free: int) -> tuple[int, int, bool] |
         m = _PHONE.match(text, at)
         end = at + len(m[0].rstrip(" ().-")) if m else 0
         return (at, end, 9 <= len(_digits(text[at:end])) <= 15) if end >= at + 4 else None
-    m = (_IBAN if kind == "iban" else _SSN).match(text, at + 1)
+    return _named(kind, text, at + 1)
+
+
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number that starts here ends, if its checksum is right."""
+    length = _IBAN_LENGTHS.get(text[start : start + 2].upper())
+    ends = [k + 1 for k in range(start, end) if text[k] != " "]
+    if length:
+        ends = ends[length - 1 : length]
+    else:
+        ends = [k for k in ends[:13:-1] if not text[k : k + 1].isalnum()]
+    for end in ends:
+        plain = text[start:end].replace(" ", "")
+        if int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+            return end
+    return None
+
+
+def _named(cue: str, text: str, at: int) -> tuple[int, int, bool] | None:
+    """What a cue or scheme that ends before ``at`` announces."""
+    kind = _CUES[cue]
+    if kind == "contact" and at > len(cue) and text[at - len(cue) - 1].isalnum():
+        return None  # the end of a longer word, as in "hotel:"
+    how = {"iban": _IBAN, "ssn": _SSN, "login": _LOGIN, "contact": _NUMBER if cue in _NUMBERED else _ADDRESS}[kind]
+    m = how.match(text, at)
     if not m:
         return None
-    valid = True
+    start, end = m.span(1)
     if kind == "iban":
-        plain = m[1].replace(" ", "")
-        valid = int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
-    return (m.start(1), m.end(1), valid)
+        end = _iban_end(text, start, end)
+        return end and (start, end, True)
+    return start, end, cue not in _NUMBERED or 5 <= len(_digits(m[1])) <= 15
 
 
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
@@ -99,8 +143,9 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 run = at + 1
                 while run < len(text) and text[run] in "0123456789":
                     run += 1
-        for kind in kinds:
-            if at >= free[kind] and (m := _expand(kind, text, at, free[kind])):
+        for anchor in kinds:
+            kind = _CUES.get(anchor, anchor)
+            if at >= free[kind] and (m := _expand(anchor, text, at, free[kind])):
                 free[kind] = m[1]
                 if m[2]:
                     found.append((kind, m[0], m[1]))

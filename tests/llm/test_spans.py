@@ -68,6 +68,22 @@ def test_added_kinds():
     assert [k for k, _, _ in found if k not in personal.BASE] == ["iban", "ssn"]
 
 
+@pytest.mark.parametrize("text,kind,found", [
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC COBADEFF", "iban", "DE89 3704 0044 0532 0130 00"),
+    ("iban: de89370400440532013000, thanks", "iban", "de89370400440532013000"),
+    ("Iban no. GB82WEST12345698765432 2nd account", "iban", "GB82WEST12345698765432"),
+    ("ssn 123-45-6789", "ssn", "123-45-6789"),
+    ("Social Security number: 123-45-6789.", "ssn", "123-45-6789"),
+    ("Tel: 030 1234567, or later", "contact", "030 1234567"),
+    ("<a href='MAILTO:ann%40mail.example?subject=x'>", "contact", "ann%40mail.example"),
+    ("ftp://ann:pass@files.example/a", "login", "ann:pass"),
+    ("Hotel: 030 1234567, https://files.example/a@b", None, None),
+])
+def test_cues_and_schemes(text, kind, found):
+    added = [(k, text[a:b]) for k, a, b in personal.find_spans(text) if k not in personal.BASE]
+    assert added == ([(kind, found)] if kind else [])
+
+
 def test_long_and_empty_texts():
     assert secrets.find_spans(None) == secrets.find_spans("") == personal.find_spans(None) == personal.find_spans("") == []
     assert secrets.find_spans("ab" * 200_000) == [("hex", 0, 400_000)]
