@@ -2,8 +2,8 @@
 
 Tokens are summed by source, language and topic.  Iterative proportional fitting then scales
 these sums until all three marginals meet their targets at once, and a document is kept with
-the probability that its three factors give, never above one.  Sources stay distributed: each
-step solves every source for itself and returns only the sums by language and topic.
+the probability of its sum, never above one.  The sums and all groups stay distributed, so
+every source and every language has a target of its own, however many there are.
 
 By default a marginal's target grows with its tokens to the power ``ALPHA``, so small groups
 gain share, and no target asks for more tokens than there are.  Topics are the nearest of a
@@ -12,8 +12,6 @@ few centres of word use, fitted on a bounded sample.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,9 +28,9 @@ ALPHA = 0.7
 TOPICS = 8
 #: The topic centres are fitted on at most so many documents; every document gets a topic.
 TRAINING_ROWS = 4_000
-#: Languages with a target of their own; all others share one.
-LANGUAGES = 31
-ROUNDS = 12
+#: Fitting ends when a round moves less than this share of all tokens, or after so many rounds.
+TOLERANCE = 0.001
+ROUNDS = 40
 _WIDTH = 256
 
 
@@ -65,55 +63,51 @@ def _measure(text: Column | str, centres: np.ndarray) -> Column:
     return measure(text)
 
 
-def targets(tokens: np.ndarray, keep: float, alpha: float = ALPHA) -> np.ndarray:
-    """Tokens to keep of each group: proportional to ``tokens ** alpha``, but at most all of them."""
-    low, high = 0.0, max(1.0, float(tokens.max(initial=1)))
-    for _ in range(80):
-        scale = (low + high) / 2
-        low, high = (scale, high) if np.minimum(tokens, scale * tokens**alpha).sum() < keep * tokens.sum() else (low, scale)
-    return np.minimum(tokens, high * tokens**alpha)
-
-
-def _source_factors(tokens: np.ndarray, weights: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """For each source the factor with which its capped, weighted tokens sum to what is wanted."""
-    low, high = np.full(len(tokens), -40.0), np.full(len(tokens), 40.0)
-    for _ in range(50):
-        middle = (low + high) / 2
-        short = (tokens * np.minimum(1, np.exp(middle)[:, None] * weights)).sum(axis=1) < wanted
-        low, high = np.where(short, middle, low), np.where(short, high, middle)
-    return np.exp(high)
-
-
-def rake(cells: DataFrame, languages: int, topics: int, keep: float = KEEP) -> tuple[DataFrame, np.ndarray]:
-    """Factors by source (``source, factor``) and by language and topic, for rows of
-    ``source, tokens`` with an array of tokens by language and topic."""
-    width = languages * topics
-
-    def step(weights: np.ndarray, scale: float):
-        def solve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                tokens = np.stack(batch.tokens.to_numpy())
-                total = tokens.sum(axis=1)
-                factor = _source_factors(tokens, weights, np.minimum(total, scale * total**ALPHA))
-                yield pd.DataFrame({"source": batch.source, "factor": factor,
-                                    "kept": list(tokens * np.minimum(1, factor[:, None] * weights))})
-
-        return cells.mapInPandas(solve, "source string, factor double, kept array<double>")
-
-    def sums(df: DataFrame, column: str) -> np.ndarray:
-        row = df.agg(*[F.coalesce(F.sum(F.col(column)[k]), F.lit(0.0)) for k in range(width)]).first()
-        return np.array(row, float).reshape(languages, topics)
-
-    total = sums(cells, "tokens")
-    by_language, by_topic = targets(total.sum(axis=1), keep), targets(total.sum(axis=0), keep)
-    weights, scale = np.ones((languages, topics)), float(max(1.0, total.sum())) ** (1 - ALPHA) * keep
+def _target_scale(totals: DataFrame, keep: float) -> float:
+    """The factor with which ``least(n, factor * n ** ALPHA)`` sums to the share ``keep`` of all ``n``."""
+    total, most = totals.agg(F.coalesce(F.sum("n"), F.lit(0.0)), F.coalesce(F.max("n"), F.lit(0.0))).first()
+    low, high = 0.0, max(1.0, most) ** (1 - ALPHA)
+    for _ in range(4):
+        steps = np.linspace(low, high, 33)
+        sums = totals.agg(*[F.coalesce(F.sum(_wanted(float(x))), F.lit(0.0)) for x in steps]).first()
+        k = min(32, max(1, int(np.searchsorted(np.array(sums), keep * total))))
+        low, high = steps[k - 1], steps[k]
+    return float(high)
+
+
+def _wanted(scale: float) -> Column:
+    return F.least(F.col("n"), F.lit(scale) * F.pow("n", F.lit(ALPHA)))
+
+
+def _corrected(cells: DataFrame, key: str, scale: float) -> DataFrame:
+    """``cells`` with the factors of each group of ``key`` moved towards the group's target."""
+    tokens, full = F.col("tokens"), F.col("factor") >= 1
+    sums = cells.groupBy(F.col(key).alias("__key")).agg(
+        F.sum("tokens").alias("n"), F.sum(F.when(full, tokens).otherwise(0.0)).alias("full"),
+        F.sum(F.when(full, 0.0).otherwise(tokens * F.col("factor"))).alias("part"))
+    # Only tokens that aren't kept in full follow a larger factor.
+    ratio = F.when((_wanted(scale) > F.col("full")) & (F.col("part") > 0), (_wanted(scale) - F.col("full")) / F.col("part")).when(
+        F.col("full") + F.col("part") > 0, _wanted(scale) / (F.col("full") + F.col("part"))).otherwise(1.0)
+    sums = sums.select("__key", F.greatest(F.lit(0.1), F.least(F.lit(10.0), ratio)).alias("__ratio"))
+    cells = cells.join(sums if key == "source" else F.broadcast(sums), F.col(key).eqNullSafe(F.col("__key")))
+    factor = F.greatest(F.lit(1e-9), F.least(F.lit(1e9), F.col("factor") * F.col("__ratio")))
+    return cells.withColumn("factor", factor).drop("__key", "__ratio")
+
+
+def rake(counts: DataFrame, keep: float = KEEP) -> DataFrame:
+    """``source, lang, topic, probability`` for rows of ``source, lang, topic, tokens``."""
+    keys = ("source", "lang", "topic")
+    scales = {key: _target_scale(counts.groupBy(key).agg(F.sum("tokens").alias("n")), keep) for key in keys}
+    cells = counts.select(*keys, "tokens", F.lit(float(keep)).alias("factor"))
+    kept = lambda factor: F.least(F.lit(1.0), F.col(factor))
     for _ in range(ROUNDS):
-        kept = sums(step(weights.ravel(), scale), "kept")
-        scale *= keep * total.sum() / max(kept.sum(), 1e-9)
-        weights = weights * (by_language / np.maximum(kept.sum(axis=1), 1e-9))[:, None] ** (total.sum(axis=1) > 0)[:, None]
-        weights = weights * (by_topic / np.maximum(kept.sum(axis=0), 1e-9)) ** (total.sum(axis=0) > 0)
-        weights = np.clip(weights / max(weights.max(), 1e-9), 1e-6, 1)
-    return step(weights.ravel(), scale).select("source", "factor"), weights
+        cells = cells.withColumn("before", F.col("factor"))
+        for key in keys:
+            cells = stored(_corrected(cells, key, scales[key]), "mix-cells")
+        moved = F.sum(F.col("tokens") * F.abs(kept("factor") - kept("before"))) <= TOLERANCE * F.sum("tokens")
+        if cells.agg(F.coalesce(moved, F.lit(True))).first()[0]:
+            break
+    return cells.select(*keys, kept("factor").alias("probability"))
 
 
 def sampling(documents: DataFrame, keep: float = KEEP) -> DataFrame:
@@ -127,24 +121,15 @@ def sampling(documents: DataFrame, keep: float = KEEP) -> DataFrame:
     counts = documents.select("source", "lang", _measure("text", centres).alias("m")).groupBy("source", "lang", "m.topic").agg(
         F.sum("m.tokens").cast("double").alias("tokens"))
     counts = stored(counts, "mix-counts")
-    common = counts.where("lang is not null").groupBy("lang").agg(F.sum("tokens").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
-    names = [r.lang for r in common.collect()]
-    language = F.coalesce(F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("lang")), F.lit(0)).cast("int")
-    topics = len(centres)
-    slot = lambda topic: language * topics + topic
-    width = (len(names) + 1) * topics
-    sums = [F.sum(F.when(slot(F.col("topic")) == k, F.col("tokens")).otherwise(0.0)) for k in range(width)]
-    cells = stored(counts.groupBy("source").agg(F.array(*sums).alias("tokens")), "mix-cells")
-    factors, weights = rake(cells, len(names) + 1, topics, keep)
-    factors = stored(factors.select(F.col("source").alias("__source"), F.col("factor").alias("__factor")), "mix-factors")
+    cells = rake(counts, keep).select(*[F.col(c).alias(f"__{c}") for c in ("source", "lang", "topic", "probability")])
 
     measured = documents.withColumn("mix", _measure("text", centres))
-    measured = measured.join(factors, F.col("source").eqNullSafe(F.col("__source")), "left")
-    weight = F.element_at(F.array(*map(F.lit, weights.ravel().tolist())), slot(F.col("mix.topic")) + 1)
-    probability = F.least(F.lit(1.0), F.col("__factor") * weight)
+    same = F.col("source").eqNullSafe(F.col("__source")) & F.col("lang").eqNullSafe(F.col("__lang")) & (F.col("mix.topic") == F.col("__topic"))
+    measured = measured.join(cells, same, "left")
+    probability = F.col("__probability")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(float(1 << 53))
     mix = F.struct("mix.topic", "mix.tokens", probability.alias("probability"), (draw < probability).alias("chosen"))
-    return measured.withColumn("mix", mix).drop("__source", "__factor")
+    return measured.withColumn("mix", mix).drop("__source", "__lang", "__topic", "__probability")
 
 
 def sample_to_targets(documents: DataFrame, keep: float = KEEP) -> DataFrame:

@@ -8,7 +8,16 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerline.llm.mixing import KEEP, sample_to_targets, target_mix, targets
+from ledgerline.llm.mixing import ALPHA, KEEP, rake, sample_to_targets, target_mix
+
+
+def targets(tokens, keep):
+    """Tokens to keep of each group: proportional to ``tokens ** ALPHA``, but at most all of them."""
+    low, high = 0.0, max(1.0, float(tokens.max(initial=1)))
+    for _ in range(80):
+        scale = (low + high) / 2
+        low, high = (scale, high) if np.minimum(tokens, scale * tokens**ALPHA).sum() < keep * tokens.sum() else (low, scale)
+    return np.minimum(tokens, high * tokens**ALPHA)
 
 
 def corpus(spark, n=6_000):
@@ -34,6 +43,15 @@ def test_marginals_meet_their_targets(spark):
     assert abs(out.tokens[out.chosen].sum() / out.tokens.sum() - KEEP) < 0.03
 
 
+def test_every_language_has_its_own_target(spark):
+    """Forty languages beside a third of rows without one; topics follow languages."""
+    n = {None: 20_000.0} | {f"l{k:02}": 40_000.0 / (k + 1) ** 1.5 for k in range(40)}
+    rows = [("web", lang, k % 8, tokens) for k, (lang, tokens) in enumerate(n.items())]
+    out = rake(spark.createDataFrame(rows, "source string, lang string, topic int, tokens double")).toPandas()
+    kept = {None if r.lang is None or r.lang != r.lang else r.lang: r.probability for r in out.itertuples()}
+    assert len(kept) == 41 and min(kept[f"l{k:02}"] for k in range(31, 40)) > 0.9 > kept[None]
+
+
 def test_sample_keeps_rows_whole(spark):
     docs = corpus(spark, 300)
     kept = sample_to_targets(docs)
