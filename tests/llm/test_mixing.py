@@ -52,6 +52,13 @@ def test_every_language_has_its_own_target(spark):
     assert len(kept) == 41 and min(kept[f"l{k:02}"] for k in range(31, 40)) > 0.9 > kept[None]
 
 
+def test_topics_that_depend_on_language(spark):
+    tokens = np.array([45_000.0, 35_000.0, 20_000.0])
+    rows = [("web", lang, k, float(n)) for k, (lang, n) in enumerate(zip("abc", tokens, strict=True))]
+    out = rake(spark.createDataFrame(rows, "source string, lang string, topic int, tokens double")).toPandas().sort_values("lang")
+    assert np.abs(out.probability.to_numpy() * tokens - targets(tokens, KEEP)).max() < 0.005 * tokens.sum()
+
+
 def test_sample_keeps_rows_whole(spark):
     docs = corpus(spark, 300)
     kept = sample_to_targets(docs)
