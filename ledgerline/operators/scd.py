@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
+from ..sources.tables import StepTables
 from .keys import surrogate_keys
 from .tables import latest_per_key
 
@@ -85,3 +86,50 @@ def scd2_apply(
     )
     typed = [F.col(c).cast(dim.schema[c].dataType).alias(c) for c in dim.columns]
     return kept.unionByName(new_rows.select(*typed))
+
+
+def history_apply(
+    dim: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    tracked: Sequence[str],
+    sk_col: str = "sk",
+    start_col: str = "eff_start_date",
+    end_col: str = "eff_end_date",
+    current_col: str = "is_current",
+) -> DataFrame:
+    """The next dimension state when each change takes effect on its own ``start_col`` date.
+
+    A change is compared with the version of its key that was valid on that date.  If a tracked value
+    differs, or there is none, a new version starts there; a version that started that very day
+    takes the change's values instead.  A back-dated change thus splits the version then valid.  End
+    dates and current flags follow from the start dates, whatever was stored, so versions have no
+    gaps or overlaps.  Applying the same changes again changes nothing.  ``changes`` need at
+    most one row for each key and date.  A change that only confirms the version then valid leaves
+    no trace, so an older change that arrives in a later run also covers the time after it.
+    """
+    keys = list(keys)
+    place = [*keys, start_col]
+    values = [c for c in dim.columns if c not in (*place, sk_col, end_col, current_col)]
+    versions = latest_per_key(dim.select(*place, sk_col, *values), place, [sk_col])
+    old = versions.select(*place, F.col(sk_col), F.struct(*values).alias("__old"))
+    new = changes.select(*place, F.struct(*[F.col(c).cast(dim.schema[c].dataType).alias(c) for c in values]).alias("__new"))
+    both = old.join(new, place, "full")
+    # What holds from each date on.  A change that repeats the version before it has that version's tracked values.
+    by_date = Window.partitionBy(*keys).orderBy(start_col)
+    latest = F.coalesce("__new", "__old")
+    before = F.coalesce("__old", F.lag(latest).over(by_date))
+    tracked_of = lambda s: F.struct(*[s[c] for c in tracked])
+    both = both.withColumn("__before", before)
+    changed = F.col("__new").isNotNull() & (
+        F.col("__before").isNull() | ~tracked_of(F.col("__new")).eqNullSafe(tracked_of(F.col("__before"))))
+    both = both.withColumn("__changed", changed).where(F.col(sk_col).isNotNull() | F.col("__changed"))
+    following = F.lead(start_col).over(by_date)
+    state = both.select(
+        *place, sk_col, F.when(F.col("__changed"), F.col("__new")).otherwise(F.col("__old")).alias("__v"), following.alias(end_col))
+    state = state.select(*place, sk_col, "__v.*", end_col, F.col(end_col).isNull().cast("int").alias(current_col))
+    state = StepTables(dim.sparkSession, "history").write(state)
+    highest = state.agg(F.max(sk_col)).first()[0] or 0
+    added = surrogate_keys(state.where(F.col(sk_col).isNull()).drop(sk_col), place, sk_col, start=highest + 1)
+    typed = [F.col(c).cast(dim.schema[c].dataType).alias(c) for c in dim.columns]
+    return state.where(F.col(sk_col).isNotNull()).select(*typed).unionByName(added.select(*typed))

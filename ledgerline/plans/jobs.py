@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.jobfiles import job_definition_load, parse_job_files, well_formed
-from ..sources.tables import read_table
+from ..sources.tables import StepTables, read_table
 
 # Built-in routine libraries, not counted as custom code.
 SYSTEM_ROUTINES = ("DataOperation", "Numeric", "StringHandling", "CoreDate", "CoreString", "CoreStringUtil")
@@ -25,6 +25,11 @@ def parsed_jobs(spark: SparkSession, root: str) -> DataFrame:
     return parse_job_files(read_table(spark, root, "job_files"))
 
 
+def written_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """The well-formed files, parsed once and written, for analytics that read several parts of them."""
+    return StepTables(spark, "parsed-jobs").write(well_formed(parsed_jobs(spark, root)))
+
+
 def _empty_if_null(c: Column) -> Column:
     return F.coalesce(c, F.array())
 
@@ -362,7 +367,7 @@ def tier_by_domain_query(spark: SparkSession, root: str) -> DataFrame:
 
 def top_expressions(expressions: DataFrame, k: int = TOP_EXPRESSIONS) -> DataFrame:
     """The first ``k`` output expressions by class (High, Medium, Low), file and position."""
-    e = expressions.filter(F.col("output_table") != "__var__")
+    e = expressions.filter(~F.col("output_table").eqNullSafe("__var__"))
     length = F.length("expression")
     cls = F.when((length > 100) | F.col("expression").contains("?"), "High").when(length > 50, "Medium").otherwise("Low")
     e = e.withColumn("class", cls).withColumn(

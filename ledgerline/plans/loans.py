@@ -284,8 +284,8 @@ def priced(apps: DataFrame) -> DataFrame:
             "__dti_ingest": F.when(F.col("monthly_payment").isNull(), F.lit(None).cast("double"))
             .when(income <= 0, F.lit(0.0))
             .otherwise(F.try_divide(12.0 * F.col("monthly_payment"), income)),
-            "__dti_scoring": F.when(F.col("monthly_payment").isNull(), F.lit(None).cast("double"))
-            .when(income <= 0, F.lit(999.0))
+            "__dti_scoring": F.when(income <= 0, F.lit(999.0))
+            .when(F.col("monthly_payment").isNull(), F.lit(None).cast("double"))
             .otherwise(F.try_divide(12.0 * F.col("monthly_payment") + debt, income)),
             "ltv_ratio": F.when(F.col("collateral_value") > 0, F.round(F.col("requested_amount") / F.col("collateral_value"), 4)),
         }
@@ -311,7 +311,7 @@ WITH q AS (SELECT *, {_PAYMENT_SQL.format(rate='interest_rate', L='requested_amo
            FROM loan_application)
 SELECT application_id, pay AS monthly_payment,
        CASE WHEN pay IS NULL THEN NULL WHEN annual_income <= 0 THEN 0.0 ELSE {_r4('12 * pay / annual_income')} END AS dti_ingest,
-       CASE WHEN pay IS NULL THEN NULL WHEN annual_income <= 0 THEN 999.0
+       CASE WHEN annual_income <= 0 THEN 999.0 WHEN pay IS NULL THEN NULL
             ELSE {_r4('(12 * pay + coalesce(existing_debt, 0)) / annual_income')} END AS dti_scoring,
        CASE WHEN collateral_value > 0 THEN {_r4('requested_amount / collateral_value')} END AS ltv_ratio
 FROM q

@@ -85,7 +85,7 @@ def run_migration_portfolio_analysis(spark: SparkSession, files: DataFrame, out_
         "lineage_edges": edges,
         "lineage_nodes": lineage.lineage_nodes(parsed, refs),
         "lineage_reachability": reach,
-        "lineage_cycles": lineage.lineage_cycles(reach),
+        "lineage_cycles": lineage.lineage_cycles(refs),
         "shared_parameters": lineage.shared_parameters(jobs.job_context_parameters(parsed)),
         "routine_usage": lineage.routine_usage(jobs.job_routine_declarations(parsed)),
         "job_complexity": scores,

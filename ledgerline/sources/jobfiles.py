@@ -8,7 +8,7 @@ in document order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,7 +45,7 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 
 
 def read_job_files(spark: SparkSession, path: str, glob: str = "*.item") -> DataFrame:
-    """Read every job file below ``path`` (recursively) as ``file_path, content``."""
+    """Read every job file below ``path`` (recursively) as ``file_path, content``; Spark leaves out files of no bytes."""
     df = (
         spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
@@ -59,6 +59,28 @@ def _job_name(file_name):
     return F.when(stem.contains("_0."), F.regexp_extract(stem, r"^(.*)_0\.", 1)).otherwise(stem)
 
 
+# Whatever lies inside one element: its children as text, and text between them.
+_CONTENTS = "xs_any array<string>, _VALUE string, _corrupt_record string"
+# What may stand before the root element but not inside another one.
+_PROLOG = r"\A\x{FEFF}?\s*(?:<\?xml\s[^>]*>)?(?:(?:\s|<!--[\s\S]*?-->|<\?[\s\S]*?\?>)*<!DOCTYPE[^>\[]*(?:\[[\s\S]*?\]\s*)?>)?"
+
+
+def _one_root(content: Column) -> Column:
+    """Whether a text whose first element parses holds nothing else.
+
+    The parser stops at the end of the first element.  A text that ends with the only closing tag of
+    its only element of that name has nothing behind it; others are parsed again, inside an
+    element of our own, to see what that holds.
+    """
+    name = F.regexp_extract(content, r"<([^\s!?/>][^\s/>]*)", 1)
+    times = lambda tag: F.length(content) - F.length(F.replace(content, tag, F.lit("")))
+    start, end = F.concat(F.lit("<"), name), F.concat(F.lit("</"), name)
+    plain = (name != "") & (times(start) == F.length(start)) & (times(end) == F.length(end)) & F.rtrim(content).endswith(F.concat(end, F.lit(">")))
+    held = F.from_xml(F.concat(F.lit("<held-whole>"), F.regexp_replace(content, _PROLOG, ""), F.lit("</held-whole>")), _CONTENTS, XML_OPTIONS)
+    single = held["_corrupt_record"].isNull() & held["_VALUE"].isNull() & (F.size(held["xs_any"]) == 1)
+    return F.when(plain, F.lit(True)).otherwise(F.coalesce(single, F.lit(False)))
+
+
 def parse_job_files(files: DataFrame) -> DataFrame:
     """One row per file: identity columns, well-formedness and the parsed job struct ``job``."""
     parts = F.split(F.col("file_path"), "/")
@@ -73,12 +95,14 @@ def parse_job_files(files: DataFrame) -> DataFrame:
         domain.alias("domain"),
         _job_name(file_name).alias("job_name"),
         F.explode(F.array(parsed)).alias("job"),
+        "content",
     )
     out = out.withColumn("job_id", F.concat_ws("/", "domain", "job_name"))
-    return out.withColumn("well_formed", F.col("job").isNotNull() & F.col("job._corrupt_record").isNull())
+    parses = F.col("job").isNotNull() & F.col("job._corrupt_record").isNull()
+    return out.withColumn("well_formed", F.when(parses, _one_root(F.col("content"))).otherwise(F.lit(False))).drop("content")
 
 
-def _count(arr) -> "F.Column":
+def _count(arr: Column) -> Column:
     return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")
 
 

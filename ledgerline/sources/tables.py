@@ -8,13 +8,14 @@ new location and the caller promotes it.
 
 from __future__ import annotations
 
-from urllib.parse import quote
-
 import os
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import work_dir
+
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -84,8 +85,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def side_output(df: DataFrame, path: str, run_label: str, run_col: str = "run") -> int:
     """Append rejected, matched or updated rows to an audit table and return how many
     were written; the count is observed during the write, not by collecting rows."""
-    from pyspark.sql import Observation
-
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     append_run(observed, path, run_label, run_col)
@@ -105,3 +104,38 @@ def read_run_table(spark: SparkSession, path: str, schema, run_col: str = "run")
     if not _exists(spark, path):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(path)
+
+
+class StepTables:
+    """Tables that one job writes between its steps, below the shared checkpoint folder.
+
+    A written step cuts the plan, so the next one starts from a scan and a lost executor
+    repeats one step.  ``keep`` bounds how many of the latest steps stay on disk; older ones,
+    all written by this object, are removed.  None keeps every step.
+    """
+
+    def __init__(self, spark: SparkSession, label: str, keep: int | None = None):
+        self.spark, self.folder, self.keep = spark, work_dir(spark, label), keep
+        self.observed: dict = {}
+        self._paths: list[str] = []
+        self._count = 0
+
+    def write(self, df: DataFrame, **metrics: Column) -> DataFrame:
+        """Write ``df`` and read it back; aggregates over it, taken on the way, are then in ``observed``."""
+        path = f"{self.folder}/step-{self._count}"
+        if metrics:
+            seen = Observation()
+            df.observe(seen, *[m.alias(name) for name, m in metrics.items()]).write.parquet(path)
+            self.observed = seen.get
+        else:
+            df.write.parquet(path)
+        self._count += 1
+        self._paths.append(path)
+        while self.keep is not None and len(self._paths) > self.keep:
+            _remove(self.spark, self._paths.pop(0))
+        return self.spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -72,6 +72,16 @@ ODD_FILES = [
 </Job>"""),
     ("jobs/beta/broken_0.1.item", "<Job><node componentName=\"tMap\"><elementParameter name="),
     ("jobs/gamma/plain.item", "<Job><node/></Job>"),
+    ("jobs/gamma/commented.item", "\ufeff<?xml version='1.0'?>\n<!DOCTYPE Job>\n<!-- a --><Job><node/><Job/></Job> <!-- </Job> -->\n<?end?>\n"),
+    ("jobs/gamma/second_root.item", "<Job><node/></Job><Job><node/></Job>"),
+    ("jobs/gamma/other_root.item", "<Job><node/></Job>\n<Other/>"),
+    ("jobs/gamma/text_after.item", "<Job><node/></Job> done"),
+    ("jobs/gamma/cut_after.item", "<Job><node/></Job>\n<nod"),
+    ("jobs/gamma/closed_twice.item", "<Job><node/></Job></Job>"),
+    ("jobs/gamma/empty_root.item", "<Job/>"),
+    ("jobs/gamma/roots_apart.item", "<Job/><node></node>"),
+    ("jobs/gamma/text_before.item", "x <Job><node/></Job>"),
+    ("jobs/gamma/blank.item", " \n"),
 ]
 
 
@@ -110,10 +120,32 @@ def test_flattened_tables(corpus):
     same(jobs.job_routine_declarations(parsed).drop("job_id", "file_path"), ref.routines(pj))
 
 
+# Expressions with their points, worked out by hand.
+POINTS = [
+    ("row1.A", 0), ("", 0), ("a ? b", 0), ("a : b", 0), ("a ? b : c", 8), ("a ? b : c ? d : e", 11), ("?:", 8),
+    ('x.replaceAll("a", "b")', 3), ('x.replace("a", "b").replaceAll("c", "d")', 3), ("x.replaceFirst(a)", 0),
+    ("x.substring(1)", 2), ("x.substring(1).substring(2)", 2), ("x.contains(y)", 3), ("x.matches(y) || x.contains(z)", 5),
+    ("a && b", 2), ("a && b && c || d", 6), ("a &&& b", 2), ("a &&&& b", 4), ("a | b & c", 0),
+    ("Math.abs(a - b)", 7), ("Math.PI", 3), ("math.abs(a)", 0), ("EMAIL.contains(x)", 7), ("row1.EMAIL.trim()", 4), ("A.b(c)", 0), ("Ab.c_1(d)", 4),
+    ("Ab.(d)", 0), ("A1.b(c)", 0), ("Integer.parseInt(a)", 6), ("(int) a", 2), ("(double) a + (int) b", 2), ("(Int) a", 0),
+    ("row1.EMAIL != null ? row1.EMAIL.toLowerCase() : null", 12),
+    ("a" * 159, 0), ("a" * 160, 1), ("a" * 239, 1), ("\u00e9" * 240, 2), ("a ? b : c" + " " * 151, 9),
+]
+
+
+def test_expression_points(spark):
+    got = spark.createDataFrame(POINTS, "e string, expected int").select("e", jobs.expression_points("e").alias("points")).collect()
+    assert [(r.e, r.points) for r in got] == POINTS
+
+
+def points_of(parsed):
+    return {r.expression: r.points for r in jobs.expression_complexity(parsed).collect()}
+
+
 def test_complexity(corpus):
     parsed, pj = corpus
-    same(jobs.expression_complexity(parsed), ref.expression_complexity(pj))
-    same(jobs.job_complexity(parsed), ref.job_complexity(pj))
+    same(jobs.expression_complexity(parsed).drop("points"), [(*r[:4], r[6], r[8]) for r in ref.mapper_expressions(pj)])
+    same(jobs.job_complexity(parsed), ref.job_complexity(pj, points_of(parsed)))
 
 
 def test_complexity_factors(spark):
@@ -144,7 +176,7 @@ def test_complexity_factors(spark):
 
 def test_dashboard(corpus):
     parsed, pj = corpus
-    scores = ref.job_complexity(pj)
+    scores = ref.job_complexity(pj, points_of(parsed))
     n = len(scores)
     total = ref.effort_round(sum(s[6] for s in scores))
     expected = [(n, sum(s[5] == "COMPLEX" for s in scores), sum(s[5] == "MODERATE" for s in scores),
@@ -191,7 +223,7 @@ def test_lineage(corpus):
     reach = lineage.lineage_reachability(edges)
     expected_reach = ref.reachability(expected_edges)
     same(reach, expected_reach)
-    same(lineage.lineage_cycles(reach), ref.cycles(expected_reach))
+    same(lineage.lineage_cycles(refs), ref.cycles(expected_reach))
     nodes = lineage.lineage_nodes(parsed, refs)
     exp_nodes = []
     for jid, d, n in sorted({(j["job_id"], j["domain"], j["job_name"]) for j in ref.good(pj)}):
@@ -220,7 +252,7 @@ def test_shared_parameters_and_routines(corpus):
 def test_manifest_and_progress(corpus):
     parsed, pj = corpus
     manifest = jobs.job_manifest(parsed, jobs.job_complexity(parsed))
-    scores = {s[0]: s for s in ref.job_complexity(pj)}
+    scores = {s[0]: s for s in ref.job_complexity(pj, points_of(parsed))}
     expected = []
     for j in ref.good(pj):
         r = j["root"]
@@ -274,7 +306,7 @@ def test_lineage_tables_and_manifest_summary(corpus):
                  len({r[0] for r in refs if r[3] == t and r[4] == "READ"}), sum(1 for e in edges if e[2] == t)) for t in tables]
     same(lineage.lineage_tables(lineage.table_references(jobs.job_components(parsed))), expected)
     good = ref.good(pj)
-    scores = {s[0]: s for s in ref.job_complexity(pj)}
+    scores = {s[0]: s for s in ref.job_complexity(pj, points_of(parsed))}
     targets = set()
     for j in good:
         for n in j["root"].findall("node"):

@@ -8,8 +8,9 @@ import random
 
 from pyspark.sql import functions as F
 
-from ledgerline.operators.graph import reachability, strongly_connected_groups
+from ledgerline.operators.graph import connected_components, feedback_loops, layers, reachability
 from ledgerline.operators.keys import surrogate_keys
+from ledgerline.operators.running import running_total
 from ledgerline.operators.scd import scd2_apply
 from ledgerline.operators.similarity import score, similar_pairs
 from ledgerline.operators.tables import delete_where, latest_per_key, update_by_key, upsert
@@ -105,8 +106,64 @@ def test_reachability_and_cycles(spark):
     reach = reachability(df)
     expected = ref.reachability(edges)
     assert rows(reach) == rows_of(expected)
-    groups = strongly_connected_groups(reach)
-    assert rows(groups) == rows_of([(u, g, n) for u, g, n in ref.cycles(expected)])
+    groups = feedback_loops(df)
+    assert rows(groups) == rows_of([(u, g) for u, g, _ in ref.cycles(expected)])
+
+
+def test_graph_operators_match_plain_versions(spark):
+    rng = random.Random(3)
+    for _ in range(4):
+        n = rng.randint(5, 25)
+        edges = [(f"v{rng.randrange(n):02d}", f"v{rng.randrange(n):02d}") for _ in range(rng.randint(1, 2 * n))]
+        df = spark.createDataFrame(edges, "src string, dst string")
+        loops = {u: g for u, g, size in ref.cycles(ref.reachability([e for e in edges if e[0] != e[1]])) if size > 1}
+        assert {r.id: r.component for r in feedback_loops(df).collect()} == loops
+        smallest = {v: v for e in edges for v in e}
+        for _ in smallest:
+            for a, b in edges:
+                smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+        got = {r.id: r.component for r in connected_components(df, "src", "dst").collect()}
+        assert got == {v: c for v, c in smallest.items() if v != c}
+        forward = {e for e in edges if e[0] < e[1]}
+        depth = {v: 0 for v in smallest}
+        for v in sorted(depth):
+            depth[v] = max([depth[a] + 1 for a, b in forward if b == v], default=0)
+        vertices = spark.createDataFrame([(v,) for v in depth], "id string")
+        assert {r.id: r.layer for r in layers(vertices, df.where("src < dst")).collect()} == depth
+
+
+def test_components_of_a_star_and_a_chain(spark):
+    star = [("hub", f"s{i:04d}") for i in range(2000)]
+    chain = [(f"c{i:03d}", f"c{i + 1:03d}") for i in range(300)]
+    df = spark.createDataFrame(star + chain + [(None, "x"), ("y", None), ("z", "z")], "a string, b string")
+    got = {r.id: r.component for r in connected_components(df).collect()}
+    assert got == {v: "hub" for _, v in star} | {v: "c000" for _, v in chain}
+
+
+def test_component_rounds_read_their_input_twice(spark, monkeypatch):
+    from ledgerline.sources import tables
+
+    scans, write = [], tables.StepTables.write
+
+    def counting(self, df, **metrics):
+        scans.append(df._jdf.queryExecution().optimizedPlan().toString().count("parquet"))
+        return write(self, df, **metrics)
+
+    monkeypatch.setattr(tables.StepTables, "write", counting)
+    connected_components(spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "d")], "a string, b string")).count()
+    assert len(scans) > 2 and max(scans) <= 2
+
+
+def test_running_total_of_a_busy_key(spark):
+    rng = random.Random(5)
+    data = [("busy" if i % 3 else f"k{i % 7}", i, rng.randint(-5, 50)) for i in range(5000)]
+    rng.shuffle(data)
+    df = spark.createDataFrame(data, "k string, o int, v long")
+    got = {(r.k, r.o): r.t for r in running_total(df, ["k"], ["o"], "v", "t").collect()}
+    sums, expected = {}, {}
+    for k, o, v in sorted(data):
+        sums[k] = expected[k, o] = sums.get(k, 0) + v
+    assert got == expected
 
 
 def test_map_columns_and_fan_out(spark):
