@@ -21,7 +21,7 @@ from ..functions.identity import (
 )
 from ..functions.text import join_present, trim_control
 from ..operators.keys import surrogate_keys
-from ..operators.scd import current_versions, detect_changes, scd2_apply
+from ..operators.scd import current_versions, detect_changes, history_apply, scd2_apply
 from ..operators.tables import rule_errors
 from ..session import work_dir
 from ..sources.tables import append_run, read_run_table, read_table, side_output, write_table
@@ -46,10 +46,9 @@ def full_address():
     return join_present(", ", street, F.col("city"), state_zip)
 
 
-def customer_extract(customers: DataFrame, batch_date: dt.date = BATCH_DATE, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Customers changed since ``batch_date`` midnight, shaped for the staging table."""
-    changed = customers.filter(F.col("last_updated") >= ts_lit(batch_date))
-    return changed.select(
+def stage_customers(customers: DataFrame, run_ts: dt.datetime = RUN_TS, keep: tuple = ()) -> DataFrame:
+    """Customers shaped for the staging table, with the columns ``keep`` besides."""
+    return customers.select(
         "customer_id",
         F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("full_name"),
         ssn_masked("ssn").alias("ssn_masked"),
@@ -61,9 +60,15 @@ def customer_extract(customers: DataFrame, batch_date: dt.date = BATCH_DATE, run
         "credit_score",
         "customer_since",
         ts_lit(run_ts).alias("etl_load_ts"),
+        *keep,
     )
 
 
+def customer_extract(customers: DataFrame, batch_date: dt.date = BATCH_DATE, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Customers changed since ``batch_date`` midnight, shaped for the staging table."""
+    return stage_customers(customers.filter(F.col("last_updated") >= ts_lit(batch_date)), run_ts)
+
+
 def customer_extract_query(spark: SparkSession, root: str) -> DataFrame:
     return customer_extract(read_table(spark, root, "customer_master"))
 
@@ -361,6 +366,19 @@ SELECT customer_id, row_number() OVER (ORDER BY customer_id)::BIGINT AS customer
 """
 
 
+def customer_history_load(customers: DataFrame, dim: DataFrame) -> DataFrame:
+    """The next dimension, with every customer change in effect from the date on which it was made."""
+    dated = customers.where(F.col("last_updated").isNotNull())
+    staged = stage_customers(dated, keep=(F.to_date("last_updated").alias("eff_start_date"),))
+    return history_apply(dim.select(*DIM_COLUMNS), staged, ["customer_id"], DIM_TRACKED, sk_col="dim_customer_sk")
+
+
+def customer_history_load_query(spark: SparkSession, root: str) -> DataFrame:
+    history = customer_history_load(read_table(spark, root, "customer_master"), read_table(spark, root, "dim_customer"))
+    path = write_table(history, os.path.join(work_dir(spark, "customer_history_load"), "dim_customer"))
+    return spark.read.schema(history.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- quality scorecard
 def customer_quality_scorecard(customers: DataFrame) -> DataFrame:
     """Per state: active customers, failures per identity check, any failure, and pass rate."""
