@@ -16,9 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.graph import connected_components
 from ..sources.tables import read_table
 from .base import stored
-from .components import components
 
 #: A changed date or counter, or two typing errors.
 EDITS = 2
@@ -34,9 +34,8 @@ def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
     return start.cast("int"), (size + (F.lit(k) >= n - long).cast("int")).cast("int")
 
 
-def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes under which a line is filed, and those that it looks up."""
-    length = F.length(line)
+def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
+    """Hashes under which a line is filed, and those that it looks up; null where none fits."""
     key = lambda k, of, start, size: F.xxhash64(F.lit(k), of.cast("int"), F.substring(line, start + 1, size))
     own = [key(k, length, *_segment(length, k, edits)) for k in range(edits + 1)]
     sought = []
@@ -48,7 +47,7 @@ def segment_keys(line: Column, edits: int) -> tuple[Column, Column]:
                 if abs(shift) <= k and abs(shorter - shift) <= edits - k:
                     inside = (start + shift >= 0) & (start + shift + size <= length)
                     sought.append(F.when(inside, key(k, length - shorter, start + shift, size)))
-    return F.array(*own), F.array_compact(F.array(*sought))
+    return F.array(*own), F.array(*sought)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -97,18 +96,19 @@ def _occurrences(documents: DataFrame) -> DataFrame:
 def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     """``(id, component)`` for the hashes of lines that join a group under a smaller hash."""
     lines = _occurrences(documents).where(F.length("line") >= SHORTEST)
-    own, sought = segment_keys(F.col("line"), edits)
-    described = lines.select(F.xxhash64("line").alias("id"), own.alias("own"), sought.alias("sought"))
-    distinct = described.groupBy("id").agg(F.first("own").alias("own"), F.first("sought").alias("sought"))
+    lines = lines.groupBy(F.xxhash64("line").alias("id")).agg(F.first("line").alias("line"))
+    # Written with their lengths: the keys below use them many times.
+    lines = stored(lines.select("id", "line", F.length("line").alias("length")), "distinct-lines")
+    own, sought = segment_keys(F.col("line"), F.col("length"), edits)
     tag = lambda keys, filed: F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(filed).alias("filed")))
-    entries = distinct.select("id", F.explode(F.concat(tag("own", True), tag("sought", False))).alias("e")).select("id", "e.*")
+    entries = lines.select("id", F.explode(F.concat(tag(own, True), tag(sought, False))).alias("e")).select("id", "e.*").where("key is not null")
     key = Window.partitionBy("key")
     entries = entries.select("*", F.min(F.when(F.col("filed"), F.col("id"))).over(key).alias("first"),
                              (F.min("id").over(key) != F.max("id").over(key)).alias("met"))
     entries = stored(entries.where("met and first is not null").drop("met"), "line-segments")
 
     ids = entries.select("id").distinct()
-    texts = lines.select(F.xxhash64("line").alias("id"), "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    texts = lines.join(ids, "id", "left_semi")
     texts = stored(texts.select("id", "line", _letters(F.col("line")).alias("letters")), "line-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -119,13 +119,13 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
         return stored(both.where(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"), "line-links")
 
     links = verified(entries.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
-    groups = components(links)
+    groups = connected_components(links)
     placed = entries.join(groups, "id", "left").join(texts.select("id", "letters"), "id")
     placed = placed.select("id", "key", "filed", "letters", F.coalesce("component", "id").alias("group"))
     left = placed.where("filed").select("key", F.col("id").alias("a"), F.col("group").alias("ga"), F.col("letters").alias("la"))
     right = placed.where("not filed").select("key", F.col("id").alias("b"), F.col("group").alias("gb"), F.col("letters").alias("lb"))
     apart = (left.key == right.key) & (F.col("ga") != F.col("gb")) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * edits)
-    return components(links.unionByName(verified(left.join(right, apart).select("a", "b").distinct())))
+    return connected_components(links.unionByName(verified(left.join(right, apart).select("a", "b").distinct())))
 
 
 def repeated_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
