@@ -16,9 +16,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.graph import connected_components
 from ..sources.tables import read_table
 from .base import stored, with_workers
-from .components import components
 
 COSINE = 0.93
 #: The centres are fitted on at most so many vectors; every vector is then assigned.
@@ -136,7 +136,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     found = dealt.groupBy("label", "cell", "width", "i", "j").applyInPandas(_compare(cosine), "id long, n long, linked long")
     found = stored(found, "vector-links")
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
-    joined = components(found.where("linked is not null"), "id", "linked")
+    joined = connected_components(found.where("linked is not null"), "id", "linked")
     known = distinct.join(counts, "id", "left").join(joined, "id", "left")
     out = rows.join(known, ["label", "embedding"], "left")
     n_links = F.coalesce(F.col("n"), F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))

@@ -24,9 +24,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.graph import connected_components
 from ..sources.tables import read_table
 from .base import stored, with_workers
-from .components import components
 from .shingles import shingle_set
 
 #: Counters of the sketch, as a power of two; its size doesn't depend on the data.
@@ -228,7 +228,7 @@ def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _verified(documents: DataFrame, sets: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that span every group of truly similar documents."""
-    groups = components(candidates)
+    groups = connected_components(candidates)
     heads = groups.select(F.col("component").alias("id"), "component").distinct()
     members = groups.unionByName(heads).withColumnRenamed("id", "doc_id")
     # Blocks are counted on lengths alone, so that the texts of a large group never meet in one task.
@@ -272,7 +272,7 @@ def jaccard_components(documents: DataFrame, words: int = 4, percent: int = 85)
     # Rows with one id but different sets are one document.
     again = known.join(first, same).where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     twice = again.join(first.select(F.col("first").alias("a")), "a", "left_semi")
-    groups = components(links.unionByName(twice))
+    groups = connected_components(links.unionByName(twice))
     placed = first.join(groups, F.col("first") == F.col("id"), "left").select(*same, F.coalesce("component", "first").alias("component"))
     out = sets.join(placed, same, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm import embeddings
-from ledgerline.llm.components import components
+from ledgerline.operators.graph import connected_components
 
 
 def brute(rows):
@@ -50,5 +50,5 @@ def test_empty(spark):
 
 def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(9, k) for k in range(200, 300)] + [(5, 5), (None, 3), (299, 7)]
-    found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    found = {r.id: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{k: 100 for k in range(101, 161)}, **{k: 7 for k in [9, *range(200, 300)]}}
