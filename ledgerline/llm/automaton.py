@@ -156,6 +156,15 @@ class Automaton:
                 break
         return best
 
+    def first_end(self, data: bytes, start: int) -> int:
+        """Where the first match from ``start`` on has its last byte; the length of the data if there is none."""
+        table, accepting, state = self.table, self.accepting, self.start
+        for at in range(start, len(data)):
+            state = table[state + data[at]]
+            if state >= accepting:
+                return at
+        return len(data)
+
 
 class Scanner:
     """Leftmost, longest, non-overlapping matches of every rule in one pass over the bytes.
@@ -166,23 +175,27 @@ class Scanner:
 
     def __init__(self, patterns: dict[str, tuple[str, bool]]) -> None:
         self.all = Automaton(patterns, unanchored=True)
+        self.own = {k: Automaton({k: v}, unanchored=True) for k, v in patterns.items()}
         self.ahead = {k: Automaton({k: v}, unanchored=False) for k, v in patterns.items()}
         self.back = {k: Automaton({k: v}, unanchored=False, backwards=True) for k, v in patterns.items()}
 
     def spans(self, data: bytes) -> list[tuple[str, int, int]]:
         table, accepting, rules = self.all.table, self.all.accepting, self.all.rules
-        done = dict.fromkeys(self.ahead, 0)
+        done, next_end = dict.fromkeys(self.ahead, 0), dict.fromkeys(self.ahead, 0)
         found = []
         state = self.all.start
         for i, b in enumerate(data):
             state = table[state + b]
             if state >= accepting:
                 for rule in rules[state >> 8]:
-                    if i < done[rule]:
+                    if i < done[rule] or i < next_end[rule]:
                         continue
                     n = self.back[rule].longest(data, range(i, done[rule] - 1, -1))
                     if n > 0:
                         start = i + 1 - n
                         done[rule] = start + self.ahead[rule].longest(data, range(start, len(data)))
                         found.append((rule, start, done[rule]))
+                    else:
+                        # What ends here began inside the last match, and may go on for long: look for the next that did not.
+                        next_end[rule] = self.own[rule].first_end(data, done[rule])
         return found

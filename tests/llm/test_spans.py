@@ -98,3 +98,10 @@ def test_reports(spark, module, report):
     assert [r.spans for r in out][:2] == ["", ""] and out[2] == out[3]
     assert out[2].spans == module.joined(module.find_spans(rows[2][1]))
     assert getattr(module, report)(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "password=secret:" + "n" * 1_000_000, "password=secret:short secret=" + "n" * 300_000, "token=token:" * 60_000, "secret=secret:\n" * 40_000])
+def test_a_cue_inside_a_match_costs_no_time(text):
+    # Quadratic time would take hours here.
+    assert [s for s in secrets.find_spans(text) if s[0] in secrets.BASE] == plain_secrets(text)
