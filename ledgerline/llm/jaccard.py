@@ -7,14 +7,16 @@ prefix seems to bring, the longer the prefix and the more shared shingles are as
 Pairs that pass, and whose sizes and bit signatures allow the similarity, are verified on
 their whole texts.
 
-Shingles held by very many documents aren't expanded into pairs: their documents only meet in
-one candidate group.  Candidate groups are verified in blocks of bounded size that return a
-spanning forest of the links, so large groups of copies cost no quadratic output.  Documents
-with equal sets are compared once.  No link between different texts is lost.
+Shingles held by very many documents aren't expanded into pairs: their documents meet by sizes
+and signatures first, and only those that these can't tell apart stay together.  Candidate
+groups are verified in blocks of bounded size that return a spanning forest of the links, so
+large groups of copies cost no quadratic output.  Documents with equal sets are compared once.
+No link between different texts is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +42,8 @@ SIGNATURE_BITS = 1024
 #: Documents and characters of one block of a candidate group.
 BLOCK_DOCUMENTS = 3_000
 BLOCK_CHARS = 16_000_000
+#: Signatures of one block, when documents of a common shingle meet.
+BLOCK_SIGNATURES = 10_000
 #: Sets of a block that are compared with all others before the rest.
 HUBS = 16
 #: Owners of shingles that are counted at once.
@@ -116,8 +120,8 @@ def _describe(documents: DataFrame, sketch: np.ndarray, words: int, percent: int
                     rows.append((i, 0, 0, 0, 0, 0, [], []))
                     continue
                 first, least = prefix(s, sketch, usual, percent)
-                bits = np.zeros(SIGNATURE_BITS, np.uint8)
-                bits[(s & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64)] = 1
+                # Whether an odd number of shingles falls on a bit: this tells long texts apart too.
+                bits = np.bincount((s & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64), minlength=SIGNATURE_BITS).astype(np.uint8) & 1
                 mixed = (s ^ (s >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
                 rows.append((i, len(text), len(s), int(s.sum().view(np.int64)), int(mixed.sum().view(np.int64)), least,
                              first.view(np.int64), np.packbits(bits).view(np.int64)))
@@ -129,8 +133,55 @@ def _describe(documents: DataFrame, sketch: np.ndarray, words: int, percent: int
     return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(describe, kind)
 
 
+def _dealt(rows: DataFrame) -> DataFrame:
+    """Each row with its ``block``, once for every pair of blocks ``(i, j)`` that includes it."""
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(block, k).alias("i"), F.greatest(block, k).alias("j")))
+    return rows.select("*", block.alias("block"), F.explode(meets).alias("pair")).select("*", "pair.*").drop("pair", "blocks")
+
+
+def _members(ties: DataFrame) -> DataFrame:
+    """``(doc_id, component)`` for all that is tied to something."""
+    groups = connected_components(ties)
+    heads = groups.select(F.col("component").alias("id"), "component").distinct()
+    return groups.unionByName(heads).withColumnRenamed("id", "doc_id")
+
+
+def sift_signatures(ids: np.ndarray, size: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs whose sizes and signatures allow a link, between sides if there are two."""
+    label, forest = np.arange(len(size)), []
+    across = side.min() != side.max()
+    for k in range(len(size)):
+        open_ = np.flatnonzero((label != label[k]) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k])))
+        if across:
+            open_ = open_[side[open_] != side[k]]
+        differ = np.bitwise_count(bits[open_] ^ bits[k]).sum(axis=1, dtype=np.int64)
+        near = open_[differ * (100 + percent) <= (100 - percent) * (size[open_] + size[k])]
+        joined, first = np.unique(label[near], return_index=True)
+        forest += [(int(ids[k]), int(ids[j])) for j in near[first]]
+        if len(joined):
+            label[np.isin(label, joined)] = label[k]
+    return forest
+
+
+def _sifted(common: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Ties ``(a, b)`` between documents that are tied in ``common`` and may be similar."""
+    # Sizes of similar sets lie in the same band or in neighbouring ones, so each set enters two.
+    band = F.floor(F.log("n") / math.log(100.5 / percent)).cast("int")
+    members = _members(common).join(sets.select("doc_id", "n", "bits"), "doc_id")
+    members = stored(members.select("*", F.explode(F.array(band, band + 1)).alias("band")), "signatures")
+    sizes = members.groupBy("component", "band").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.count(F.lit(1)) / BLOCK_SIGNATURES).cast("int").alias("blocks"))
+    dealt = _dealt(members.join(sizes.where("sets > 1").drop("sets"), ["component", "band"]))
+
+    def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [(b.doc_id.to_numpy(), b.n.to_numpy(), np.stack(b.bits.to_numpy()).view(np.uint64), b.block.to_numpy()) for b in batches]
+        yield pd.DataFrame(sift_signatures(*map(np.concatenate, zip(*parts, strict=True)), percent), columns=["a", "b"], dtype="int64")
+
+    return dealt.groupBy("component", "band", "i", "j").applyInPandas(sift, "a long, b long")
+
+
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` that may be similar, and ties between all documents of a very common shingle."""
+    """Pairs ``(a, b)`` that may be similar, or that lead from one to the other by such pairs."""
     held = Window.partitionBy("shingle")
     entries = sets.select("doc_id", "n", "least", F.explode("prefix").alias("shingle"))
     entries = entries.select("*", F.count(F.lit(1)).over(held).alias("owners"), F.min("doc_id").over(held).alias("first"))
@@ -149,7 +200,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     # Each bit that differs needs an element of its own that only one of the sets holds.
     differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
     near = pairs.where(differ * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb")))
-    return near.select("a", "b").unionByName(common.distinct())
+    return near.select("a", "b").unionByName(_sifted(common, sets, percent))
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -228,18 +279,13 @@ def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _verified(documents: DataFrame, sets: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that span every group of truly similar documents."""
-    groups = connected_components(candidates)
-    heads = groups.select(F.col("component").alias("id"), "component").distinct()
-    members = groups.unionByName(heads).withColumnRenamed("id", "doc_id")
+    members = _members(candidates)
     # Blocks are counted on lengths alone, so that the texts of a large group never meet in one task.
     most = F.greatest(F.count(F.lit(1)) / BLOCK_DOCUMENTS, F.sum("chars") / BLOCK_CHARS)
     sizes = members.join(sets.select("doc_id", "chars"), "doc_id").groupBy("component").agg(F.ceil(most).cast("int").alias("blocks"))
     members = stored(members.join(sizes.where("blocks > 1"), "component", "left").fillna(1, "blocks"), "candidates")
     texts = documents.where("text is not null and doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     texts = _marked(texts, members).join(members, "doc_id")
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(block, k).alias("i"), F.greatest(block, k).alias("j")))
-    dealt = texts.select("component", "doc_id", "text", block.alias("block"), F.explode(meets).alias("pair"))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, sides, sets = [], [], []
@@ -249,8 +295,7 @@ def _verified(documents: DataFrame, sets: DataFrame, candidates: DataFrame, word
             sets += [shingle_set(t, words) for t in batch.text]
         yield pd.DataFrame(link_sets(np.concatenate(ids), sets, np.concatenate(sides), percent), columns=["a", "b"], dtype="int64")
 
-    dealt = dealt.select("component", "pair.i", "pair.j", "doc_id", "text", "block")
-    return dealt.groupBy("component", "i", "j").applyInPandas(verify, "a long, b long")
+    return _dealt(texts).groupBy("component", "i", "j").applyInPandas(verify, "a long, b long")
 
 
 def jaccard_components(documents: DataFrame, words: int = 4, percent: int = 85) -> DataFrame:
@@ -280,10 +325,18 @@ def jaccard_components(documents: DataFrame, words: int = 4, percent: int = 85)
 
 
 def drop_near_copies(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with the smallest id of each group; columns stay, rows without an id too."""
-    groups = jaccard_components(documents, words, percent)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of similar texts: that with the smallest id, or any if none has one.
+
+    Rows are told apart by a number of their own, so repeated rows and copies without an id go too,
+    while different texts under one id stay.  Texts without words all stay, as do all columns.
+    """
+    rows = stored(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    groups = jaccard_components(rows.select(F.col("number").alias("doc_id"), "row.text"), words, percent)
+    groups = groups.select(F.col("doc_id").alias("number"), "component_id").join(rows.select("number", "row.doc_id"), "number")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "number")
+    first = groups.groupBy("component_id").agg(F.min(order).getField("number").alias("first"), F.count(F.lit(1)).alias("n"))
+    copies = groups.join(first.where("n > 1"), "component_id").where("number != first").select("number")
+    return rows.join(copies, "number", "left_anti").select("row.*")
 
 
 def jaccard_components_query(spark: SparkSession, folder: str) -> DataFrame:

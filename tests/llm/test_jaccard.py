@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ledgerline.llm import jaccard
@@ -49,7 +50,8 @@ def corpus(seed):
     return list(zip(ids, docs, strict=True))
 
 
-@pytest.mark.parametrize("seed,settings", [(1, {}), (2, {"PAIRED": 2}), (3, {"PAIRED": 2, "BLOCK_DOCUMENTS": 7}), (4, {"BLOCK_CHARS": 20_000})])
+@pytest.mark.parametrize("seed,settings", [(1, {}), (2, {"PAIRED": 2}), (3, {"PAIRED": 2, "BLOCK_DOCUMENTS": 7}), (4, {"BLOCK_CHARS": 20_000}),
+                                           (5, {"PAIRED": 1, "BLOCK_SIGNATURES": 9})])
 def test_groups_equal_brute_force(spark, monkeypatch, seed, settings):
     for name, value in settings.items():
         monkeypatch.setattr(jaccard, name, value)
@@ -65,6 +67,25 @@ def test_odd_rows(spark):
     out = jaccard_components(df).collect()
     assert sorted((r.doc_id, r.component_id) for r in out if r.doc_id) == [(1, 1), (1, 1), (2, 1), (3, 3), (3, 3), (4, 3)]
     assert [r.component_id for r in out if not r.doc_id] == [None, None]
-    kept = drop_near_copies(df)
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 1, 3, 3] and kept.schema == df.schema
     assert jaccard_components(df.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c d e", "x"), (1, "a b c d e", "x"), (2, "A b c d e", "x"), (None, "a b c d e", "x"), (3, "p q r s t", None), (3, "k l m n o", "y"),
+            (4, "k l m n o", "y"), (None, "only here, without id", "z"), (None, "only here, without id", "z"), (None, None, "z"), (5, "", "z"), (5, "", "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, number string")
+    kept = drop_near_copies(df)
+    assert kept.schema == df.schema
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, [rows[0], rows[4], rows[5], rows[7], *rows[9:]]))
+    assert drop_near_copies(df.limit(0)).count() == 0
+
+
+def test_signatures_separate_texts_that_share_a_passage():
+    r = np.random.default_rng(3)
+    passage = r.integers(0, 1 << 60, 150)
+    sets = [np.unique(np.concatenate([passage, r.integers(0, 1 << 60, 200)])) for _ in range(40)]
+    sets += [np.concatenate([s[6:], r.integers(0, 1 << 60, 6)]) for s in sets[:5]]
+    bits = np.stack([np.packbits(np.bincount(s & 1023, minlength=1024).astype(np.uint8) & 1).view(np.uint64) for s in sets])
+    size = np.array([len(s) for s in sets])
+    found = jaccard.sift_signatures(np.arange(45), size, bits, np.zeros(45), 85)
+    assert sorted(tuple(sorted(p)) for p in found) == [(k, 40 + k) for k in range(5)]
