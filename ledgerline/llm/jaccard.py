@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.graph import connected_components
@@ -38,12 +38,13 @@ SKETCH_SALTS = 64
 #: Documents of one shingle that are still paired with each other one by one.
 PAIRED = 48
 MOST_EXTRA = 7
+#: Bits of the shortest signature; longer ones have about as many bits as the set has shingles.
 SIGNATURE_BITS = 1024
 #: Documents and characters of one block of a candidate group.
 BLOCK_DOCUMENTS = 3_000
 BLOCK_CHARS = 16_000_000
-#: Signatures of one block, when documents of a common shingle meet.
-BLOCK_SIGNATURES = 10_000
+#: 64-bit numbers in the signatures of one block, when documents of a common shingle meet.
+BLOCK_SIGNATURES = 300_000
 #: Sets of a block that are compared with all others before the rest.
 HUBS = 16
 #: Owners of shingles that are counted at once.
@@ -107,6 +108,22 @@ def prefix(shingles: np.ndarray, sketch: np.ndarray, usual: float, percent: int)
     return shingles[order[: short + extra]], 1 + extra
 
 
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of shingles falls on it."""
+    bits = max(SIGNATURE_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64)
+
+
+def _differing_bits(x: str, y: str) -> Column:
+    """In how many bits two signatures differ; one of twice the length is folded first."""
+    differ = lambda a, b: F.aggregate(F.zip_with(a, b, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, n: s + n)
+    fold = lambda a, half: F.zip_with(F.slice(a, F.lit(1), half), F.slice(a, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+    nx, ny = F.size(x), F.size(y)
+    # Sizes further apart tell nothing here.
+    return F.when(nx == ny, differ(x, y)).when(nx == 2 * ny, differ(fold(x, ny), y)).when(ny == 2 * nx, differ(x, fold(y, nx))).otherwise(0)
+
+
 def _describe(documents: DataFrame, sketch: np.ndarray, words: int, percent: int) -> DataFrame:
     seen = sketch[sketch > 0]
     usual = 2 * float(np.exp2(np.median(seen) / _STEPS)) if len(seen) else 1.0
@@ -120,11 +137,9 @@ def _describe(documents: DataFrame, sketch: np.ndarray, words: int, percent: int
                     rows.append((i, 0, 0, 0, 0, 0, [], []))
                     continue
                 first, least = prefix(s, sketch, usual, percent)
-                # Whether an odd number of shingles falls on a bit: this tells long texts apart too.
-                bits = np.bincount((s & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64), minlength=SIGNATURE_BITS).astype(np.uint8) & 1
                 mixed = (s ^ (s >> np.uint64(31))) * np.uint64(0x94D049BB133111EB)
                 rows.append((i, len(text), len(s), int(s.sum().view(np.int64)), int(mixed.sum().view(np.int64)), least,
-                             first.view(np.int64), np.packbits(bits).view(np.int64)))
+                             first.view(np.int64), signature(s)))
             out = pd.DataFrame(rows, columns=["doc_id", "chars", "n", "sum", "mix", "least", "prefix", "bits"])
             out["doc_id"] = out.doc_id.astype("Int64")
             yield out
@@ -147,8 +162,10 @@ def _members(ties: DataFrame) -> DataFrame:
     return groups.unionByName(heads).withColumnRenamed("id", "doc_id")
 
 
-def sift_signatures(ids: np.ndarray, size: np.ndarray, bits: np.ndarray, side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def sift_signatures(ids: np.ndarray, size: np.ndarray, signatures: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """A spanning forest of the pairs whose sizes and signatures allow a link, between sides if there are two."""
+    shortest = min(map(len, signatures))
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, shortest), axis=0) for s in signatures]).view(np.uint64)
     label, forest = np.arange(len(size)), []
     across = side.min() != side.max()
     for k in range(len(size)):
@@ -170,12 +187,14 @@ def _sifted(common: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log("n") / math.log(100.5 / percent)).cast("int")
     members = _members(common).join(sets.select("doc_id", "n", "bits"), "doc_id")
     members = stored(members.select("*", F.explode(F.array(band, band + 1)).alias("band")), "signatures")
-    sizes = members.groupBy("component", "band").agg(F.count(F.lit(1)).alias("sets"), F.ceil(F.count(F.lit(1)) / BLOCK_SIGNATURES).cast("int").alias("blocks"))
+    sizes = members.groupBy("component", "band").agg(
+        F.count(F.lit(1)).alias("sets"), F.ceil(F.sum(F.size("bits")) / BLOCK_SIGNATURES).cast("int").alias("blocks"))
     dealt = _dealt(members.join(sizes.where("sets > 1").drop("sets"), ["component", "band"]))
 
     def sift(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [(b.doc_id.to_numpy(), b.n.to_numpy(), np.stack(b.bits.to_numpy()).view(np.uint64), b.block.to_numpy()) for b in batches]
-        yield pd.DataFrame(sift_signatures(*map(np.concatenate, zip(*parts, strict=True)), percent), columns=["a", "b"], dtype="int64")
+        sets = pd.concat(batches)
+        pairs = sift_signatures(sets.doc_id.to_numpy(), sets.n.to_numpy(), list(sets.bits), sets.block.to_numpy(), percent)
+        yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
 
     return dealt.groupBy("component", "band", "i", "j").applyInPandas(sift, "a long, b long")
 
@@ -198,8 +217,7 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     pairs = pairs.join(bits.select(F.col("doc_id").alias("a"), F.col("bits").alias("x")), "a")
     pairs = pairs.join(bits.select(F.col("doc_id").alias("b"), F.col("bits").alias("y")), "b")
     # Each bit that differs needs an element of its own that only one of the sets holds.
-    differ = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
-    near = pairs.where(differ * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb")))
+    near = pairs.where(_differing_bits("x", "y") * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb")))
     return near.select("a", "b").unionByName(_sifted(common, sets, percent))
 
 

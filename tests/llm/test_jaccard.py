@@ -45,13 +45,16 @@ def corpus(seed):
             for _ in range(r.randint(0, len(copy) // 25 + 1)):
                 copy[r.randrange(len(copy))] = r.choice(pool)
             docs.append(" ".join(copy).title() if r.random() < 0.2 else "\n".join(copy))
+    # Their signatures differ in length.
+    long = r.choices(pool, k=1100)
+    docs += [" ".join(long[:n]) for n in (1010, 1020, 1040, 1100)]
     docs += [None, "", " \t ", "one", "One", "x " * 50_000, "x " * 50_001 + "y"]
     ids = r.sample(range(10_000), len(docs))
     return list(zip(ids, docs, strict=True))
 
 
 @pytest.mark.parametrize("seed,settings", [(1, {}), (2, {"PAIRED": 2}), (3, {"PAIRED": 2, "BLOCK_DOCUMENTS": 7}), (4, {"BLOCK_CHARS": 20_000}),
-                                           (5, {"PAIRED": 1, "BLOCK_SIGNATURES": 9})])
+                                           (5, {"PAIRED": 1, "BLOCK_SIGNATURES": 150})])
 def test_groups_equal_brute_force(spark, monkeypatch, seed, settings):
     for name, value in settings.items():
         monkeypatch.setattr(jaccard, name, value)
@@ -80,12 +83,12 @@ def test_one_row_of_each_group_stays(spark):
     assert drop_near_copies(df.limit(0)).count() == 0
 
 
-def test_signatures_separate_texts_that_share_a_passage():
-    r = np.random.default_rng(3)
-    passage = r.integers(0, 1 << 60, 150)
-    sets = [np.unique(np.concatenate([passage, r.integers(0, 1 << 60, 200)])) for _ in range(40)]
-    sets += [np.concatenate([s[6:], r.integers(0, 1 << 60, 6)]) for s in sets[:5]]
-    bits = np.stack([np.packbits(np.bincount(s & 1023, minlength=1024).astype(np.uint8) & 1).view(np.uint64) for s in sets])
-    size = np.array([len(s) for s in sets])
-    found = jaccard.sift_signatures(np.arange(45), size, bits, np.zeros(45), 85)
+@pytest.mark.parametrize("own", [200, 870, 5_000])
+def test_signatures_separate_texts_that_share_a_passage(own):
+    r = np.random.default_rng(own)
+    new = lambda n: r.integers(0, 1 << 60, n, np.uint64)
+    passage = new(150)
+    sets = [np.concatenate([passage, new(own + k)]) for k in range(40)]
+    sets += [np.concatenate([s[6:], new(9)]) for s in sets[:5]]
+    found = jaccard.sift_signatures(np.arange(45), np.array([len(s) for s in sets]), [jaccard.signature(s) for s in sets], np.zeros(45), 85)
     assert sorted(tuple(sorted(p)) for p in found) == [(k, 40 + k) for k in range(5)]
