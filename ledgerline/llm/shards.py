@@ -34,6 +34,11 @@ def layout(start: int, added: int = 0, racks: int = 2, per_rack: int = 2) -> Tre
     return tree + [(f"region{s}", [(f"rack{s}", [(str(s), 1.0)])]) for s in range(start, start + added)]
 
 
+def grown_layout(shards: int) -> Tree:
+    """The tree of a corpus that began with ``SHARDS`` shards, or with fewer if it has no more."""
+    return layout(min(shards, SHARDS), added=max(0, shards - SHARDS))
+
+
 def _weight(node: "float | Tree") -> float:
     return node if isinstance(node, (int, float)) else sum(_weight(child) for _, child in node)
 
@@ -59,7 +64,7 @@ def shard_of(key: Column, tree: Tree) -> Column:
 
 def shard_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
     """All columns of ``documents`` and ``shard``; a column of that name is replaced."""
-    return documents.withColumn("shard", shard_of(F.col("doc_id"), layout(shards)).cast("int"))
+    return documents.withColumn("shard", shard_of(F.col("doc_id"), grown_layout(shards)).cast("int"))
 
 
 def shard_slots(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -74,8 +79,8 @@ def shard_slots(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
-        shard_of(key, layout(shards)).cast("int").alias("shard"),
-        shard_of(key, layout(shards, added=1)).cast("int").alias("grown_shard"),
+        shard_of(key, grown_layout(shards)).cast("int").alias("shard"),
+        shard_of(key, layout(min(shards, SHARDS), added=max(0, shards - SHARDS) + 1)).cast("int").alias("grown_shard"),
     )
     numbered = surrogate_keys(placed, ["shard", "doc_id"], "place", start=0)
     first = numbered.groupBy("shard").agg(F.min("place").alias("first"))  # one row per shard
