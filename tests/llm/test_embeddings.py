@@ -44,6 +44,25 @@ def test_groups_equal_brute_force(spark, monkeypatch, cell, block):
     assert {x.vec_id: (x.n_links, x.component_id, x.kept) for x in embeddings.embedding_groups(df).collect()} == brute(rows)
 
 
+def test_vectors_are_written_twice_however_many_cells_they_could_link_to(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 20)
+    written, stored = [], embeddings.stored
+
+    def counted(df, label):
+        out = stored(df, label)
+        if "embedding" in out.columns:
+            written.append(out.count())
+        elif "x" in out.columns:
+            written.append(sum(len(r.ids) for r in out.select("x.ids").collect()))
+        return out
+
+    monkeypatch.setattr(embeddings, "stored", counted)
+    x = np.random.default_rng(3).normal(size=(400, 16))
+    rows = [(k, [float(v) for v in x[k]], 0) for k in range(400)]
+    embeddings.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sum(written) == 2 * len(rows)
+
+
 def test_empty(spark):
     assert embeddings.embedding_groups(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
