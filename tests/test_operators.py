@@ -93,6 +93,21 @@ def test_similar_pairs_equals_brute_force(spark):
     assert got == brute
 
 
+def test_similar_pairs_write_each_row_once(spark, tmp_path, monkeypatch):
+    from ledgerline.operators import similarity
+
+    monkeypatch.setattr(similarity, "work_dir", lambda spark, label: str(tmp_path / label), raising=False)
+    rnd = random.Random(5)
+    data = [(f"id{i:04d}", "".join(rnd.choice("abcdefgh ") for _ in range(rnd.choice([8, 12, 70, 300])))) for i in range(300)]
+    data += [(f"x{i}", n[:-1] + "z") for i, n in data[:40]]
+    df = spark.createDataFrame(data, "id string, name string")
+    got = {(r.id_1, r.id_2): r.score for r in similar_pairs(df, "id", F.col("name"), 85, tile_rows=16).collect()}
+    brute = {tuple(sorted((i, j))): score(a, b) for (i, a), (j, b) in itertools.combinations(data, 2)}
+    assert got == {k: s for k, s in brute.items() if s > 85}
+    tiles = spark.read.parquet(str(tmp_path / "text-tiles"))
+    assert tiles.count() > 10 and sum(len(r.id) for r in tiles.select("x.id").collect()) == len(data)
+
+
 def test_similar_pairs_blocked_is_subset(spark):
     data = [(f"i{i}", n, n[:1]) for i, n in enumerate(["abc def", "abc deg", "bbc def", "abd def", "abc def"])]
     df = spark.createDataFrame(data, "id string, name string, blk string")
