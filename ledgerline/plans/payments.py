@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import fiscal_quarter, midnight_days_before
@@ -117,21 +117,33 @@ def payment_match_query(spark: SparkSession, root: str) -> DataFrame:
     return payment_match(read_table(spark, root, "incoming_payments"), read_table(spark, root, "loan_balance"))
 
 
+#: Payments of one loan that one task reads together.
+LOAN_PAYMENTS = 20_000
+
+
 def match_as_of_payment_date(payments: DataFrame, balances: DataFrame, tolerance: float = TOLERANCE,
                              reconciled_at=None) -> DataFrame:
-    """Reconcile each unreconciled payment against its loan's balance as of its own payment date."""
+    """Reconcile each unreconciled payment against its loan's balance as of its own payment date.
+
+    Payments and statements of a loan are read once in date order, so a loan with many of both
+    makes no row for each pair of them.
+    """
+    columns = ["payment_id", "loan_id", "customer_id", "payment_amount"]
     pays = unique_payments(payments.filter(F.col("reconciled") == "N")).select(
-        "payment_id", "loan_id", "customer_id", "payment_amount", "payment_date"
-    )
-    bal = balances.select(
-        "loan_id", F.col("due_date").alias("__due_date"),
-        F.col("monthly_payment_due"), F.col("outstanding_balance").alias("__ob"), F.col("days_past_due").alias("__dpd"),
-    )
-    cand = pays.join(bal, (pays.loan_id == bal.loan_id) & (bal.__due_date <= pays.payment_date), "left").drop(bal.loan_id)
-    best = cand.groupBy("payment_id", "loan_id", "customer_id", "payment_amount").agg(
-        F.max(F.struct("__due_date", "monthly_payment_due", "__ob", "__dpd")).alias("__b")
+        *columns, F.col("payment_date").alias("__on"), F.lit(True).alias("__paid"))
+    stated = balances.filter(F.col("loan_id").isNotNull() & F.col("due_date").isNotNull()).select(
+        "loan_id", F.col("due_date").alias("__on"), F.lit(False).alias("__paid"),
+        F.struct("due_date", "monthly_payment_due", "outstanding_balance", "days_past_due").alias("__b"),
     )
-    best = best.withColumn("monthly_payment_due", F.col("__b.monthly_payment_due")).drop("__b")
+    # A loan with very many payments is cut into parts, each with all its statements.
+    busy = payments.groupBy("loan_id").agg(F.ceil(F.count(F.lit(1)) / LOAN_PAYMENTS).cast("int").alias("__parts")).filter("__parts > 1")
+    parts = F.coalesce("__parts", F.lit(1))
+    pays = pays.join(F.broadcast(busy), "loan_id", "left").withColumn("__part", F.pmod(F.xxhash64("payment_id"), parts).cast("int")).drop("__parts")
+    stated = stated.join(F.broadcast(busy), "loan_id", "left").withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
+    # A statement due on the day of a payment counts for it.
+    so_far = Window.partitionBy("loan_id", "__part").orderBy("__on", "__paid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    best = pays.unionByName(stated, allowMissingColumns=True).withColumn("__b", F.max("__b").over(so_far)).filter("__paid")
+    best = best.select(*columns, F.col("__b.monthly_payment_due").alias("monthly_payment_due"))
     return _reconciled(best, tolerance, reconciled_at if reconciled_at is not None else F.localtimestamp())
 
 

@@ -98,3 +98,15 @@ def test_matches_the_batch_jobs(spark, sf001):
     expected = payments.payment_settlement(expected).drop("settled_at")
     got = settlement.payment_settlement_stream_query(spark, sf001).drop("settled_at")
     assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_statements_are_not_joined_to_every_payment(spark, monkeypatch):
+    monkeypatch.setattr(payments, "LOAN_PAYMENTS", 25)
+    # Made-up: one loan with many payments and statements, some on the same day, and a statement without a date.
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n)
+    rows = [(f"P{n}", "L1", "C1", 100.0 + n // 2, day(n), "ach", None, "N", None) for n in range(60)] + [("P99", None, "C1", 5.0, day(9), "ach", None, "N", None)]
+    stated = [("L1", "C1", 9e4 + k, 100.0 + n + k, day(2 * n), 0) for n in range(1, 30) for k in (0, 1)] + [("L1", "C1", 1.0, 7.0, None, 0), (None, "C1", 1.0, 8.0, day(1), 0)]
+    matched = payments.match_as_of_payment_date(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame(stated, BALANCES))
+    due = {r.payment_id: r.amount_due for r in matched.collect()}
+    assert due == {"P0": None, "P1": None, "P99": None} | {f"P{n}": 101.0 + n // 2 for n in range(2, 60)} | {f"P{n}": 130.0 for n in (58, 59)}
+    assert "Window" in matched._jdf.queryExecution().optimizedPlan().toString()
