@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerline.operators.similarity import candidate_pairs, scores_batch
+from ledgerline.operators.similarity import _pair_up, candidate_pairs, score, score_pairs, scores, scores_batch
 from ledgerline.plans.payments import run_payment_daily_cycle
 from ledgerline.sources.tables import append_run, read_run_table, read_table
 from ledgerline.streaming.jobs import customer_change_batch
@@ -46,3 +46,15 @@ def test_no_pair_is_lost_among_many_characters():
     true = {(a, b) for a, b, s in zip(i.tolist(), j.tolist(), scores.tolist()) if s > 85}
     found = set(zip(*(x.tolist() for x in candidate_pairs(names, names, 85, True))))
     assert len(true) > 50 and true <= found
+
+
+def test_scores_of_given_pairs():
+    # Made-up names, some longer than the 64 characters that fit into one word of bits.
+    names = ["", "a", "ab", "ba", "martha", "marhta", "dwayne", "duane", "o" * 64, "o" * 65, "xyz " * 80, "øre ß", "martha jones", "marta jonas"]
+    a, b = map(list, zip(*((x, y) for x in names for y in names)))
+    assert scores(a, b).tolist() == [score(x, y) for x, y in zip(a, b)]
+    x, y, size = _pair_up(["ada lovelace"] * 3, ["ada lovelace", "ada lovelaec", "grace hopper"])
+    k = np.arange(3)
+    some = score_pairs(x, y, y.positions(size), k, k, 85)
+    # Pairs that can't pass needn't be scored in full.
+    assert some.tolist()[:2] == [100, score("ada lovelace", "ada lovelaec")] and some[2] <= 85
