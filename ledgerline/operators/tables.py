@@ -103,3 +103,16 @@ def lookup(main: DataFrame, ref: DataFrame, keys: Sequence[str], order_by: Seque
     slim = ref.select(*keys, *dict.fromkeys([*order_names, *columns]))
     one = latest_per_key(slim, keys, order_by).select(*keys, *columns)
     return main.join(one, keys, "left")
+
+
+#: Rows that one task sorts or joins at a time.
+TASK_ROWS = 500_000
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df``, of about ``rows`` rows, by ``keys`` over as many tasks as keep each at ``TASK_ROWS``.
+
+    So a task's memory doesn't grow with the table.  Few rows are left to Spark's own choice.
+    """
+    parts = -(-rows // TASK_ROWS)
+    return df if parts <= df.sparkSession.sparkContext.defaultParallelism else df.repartition(parts, *keys)

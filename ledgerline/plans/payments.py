@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import fiscal_quarter, midnight_days_before
 from ..functions.identity import account_number_valid, luhn_valid
 from ..functions.money import CENTS, amount_valid, currency_text, to_cents
-from ..operators.tables import update_by_key
+from ..operators.tables import spread, update_by_key
 from ..session import work_dir
 from ..sources.files import write_csv_report
 from ..sources.tables import append_run, read_run_table, read_table, write_table
@@ -126,10 +126,10 @@ def match_as_of_payment_date(payments: DataFrame, balances: DataFrame, tolerance
     """Reconcile each unreconciled payment against its loan's balance as of its own payment date.
 
     Payments and statements of a loan are read once in date order, so a loan with many of both
-    makes no row for each pair of them.
+    makes no row for each pair of them.  Repeated deliveries of a payment follow each other there.
     """
     columns = ["payment_id", "loan_id", "customer_id", "payment_amount"]
-    pays = unique_payments(payments.filter(F.col("reconciled") == "N")).select(
+    pays = payments.filter(F.col("reconciled") == "N").select(
         *columns, F.col("payment_date").alias("__on"), F.lit(True).alias("__paid"))
     stated = balances.filter(F.col("loan_id").isNotNull() & F.col("due_date").isNotNull()).select(
         "loan_id", F.col("due_date").alias("__on"), F.lit(False).alias("__paid"),
@@ -141,9 +141,12 @@ def match_as_of_payment_date(payments: DataFrame, balances: DataFrame, tolerance
     pays = pays.join(F.broadcast(busy), "loan_id", "left").withColumn("__part", F.pmod(F.xxhash64("payment_id"), parts).cast("int")).drop("__parts")
     stated = stated.join(F.broadcast(busy), "loan_id", "left").withColumn("__part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
     # A statement due on the day of a payment counts for it.
-    so_far = Window.partitionBy("loan_id", "__part").orderBy("__on", "__paid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    best = pays.unionByName(stated, allowMissingColumns=True).withColumn("__b", F.max("__b").over(so_far)).filter("__paid")
-    best = best.select(*columns, F.col("__b.monthly_payment_due").alias("monthly_payment_due"))
+    in_order = Window.partitionBy("loan_id", "__part").orderBy("__on", "__paid", "payment_id")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = spread(pays.unionByName(stated, allowMissingColumns=True), payments.count(), "loan_id", "__part")
+    again = F.col("__paid") & F.lag("__paid", 1, False).over(in_order) & F.col("payment_id").eqNullSafe(F.lag("payment_id").over(in_order))
+    best = rows.select("*", F.max("__b").over(so_far).alias("__best"), again.alias("__again")).filter("__paid and not __again")
+    best = best.select(*columns, F.col("__best.monthly_payment_due").alias("monthly_payment_due"))
     return _reconciled(best, tolerance, reconciled_at if reconciled_at is not None else F.localtimestamp())
 
 

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.tables import spread
 from ..plans.payments import mark_reconciled, match_as_of_payment_date, payment_settlement
 from ..session import ship_package, work_dir
 from ..sources.tables import path_exists, read_run_table, read_table, table_path
@@ -41,7 +42,8 @@ def settle_batch(batch: DataFrame, batch_id: int, balances: DataFrame, sink_dir:
         matched = match_as_of_payment_date(batch, balances)
         payment_settlement(matched, run_ts=dt.datetime.now(), existing_settlements=earlier).write.mode("overwrite").parquet(decided)
     # Deliveries of one payment are copies, so this batch or an earlier one has settled it if any will.
-    marked = mark_reconciled(batch, settlements(spark, sink_dir))
+    rows = batch.count()
+    marked = mark_reconciled(spread(batch, rows, "payment_id"), spread(settlements(spark, sink_dir), rows, "payment_id"))
     marked.write.mode("overwrite").parquet(os.path.join(sink_dir, "incoming_payments", f"batch_id={batch_id}"))
 
 

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from ledgerline.operators import tables
 from ledgerline.plans import payments
 from ledgerline.session import work_dir
 from ledgerline.streaming import settlement
@@ -110,3 +111,12 @@ def test_statements_are_not_joined_to_every_payment(spark, monkeypatch):
     due = {r.payment_id: r.amount_due for r in matched.collect()}
     assert due == {"P0": None, "P1": None, "P99": None} | {f"P{n}": 101.0 + n // 2 for n in range(2, 60)} | {f"P{n}": 130.0 for n in (58, 59)}
     assert "Window" in matched._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_repeated_deliveries_need_no_sort_of_their_own(spark, balances, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_ROWS", 5)
+    rows = [paid(f"P{n}", 100.0) for n in range(30)] * 2 + [paid("P99", 50.0, loan="L9")]
+    matched = payments.match_as_of_payment_date(spark.createDataFrame(rows, SCHEMA), balances)
+    assert sorted((r.payment_id, r.match_status) for r in matched.collect()) == sorted([(f"P{n}", "MATCHED") for n in range(30)] + [("P99", "UNMATCHED")])
+    plan = matched._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "REPARTITION_BY_NUM" in plan
