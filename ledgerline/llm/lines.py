@@ -98,7 +98,7 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     lines = _occurrences(documents).where(F.length("line") >= SHORTEST)
     lines = lines.groupBy(F.xxhash64("line").alias("id")).agg(F.first("line").alias("line"))
     # Written with their lengths: the keys below use them many times.
-    lines = stored(lines.select("id", "line", F.length("line").alias("length")), "distinct-lines")
+    lines = stored(lines.select("id", "line", F.length("line").alias("length")), "distinct-lines", "zstd")
     own, sought = segment_keys(F.col("line"), F.col("length"), edits)
     tag = lambda keys, filed: F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(filed).alias("filed")))
     entries = lines.select("id", F.explode(F.concat(tag(own, True), tag(sought, False))).alias("e")).select("id", "e.*").where("key is not null")
@@ -107,7 +107,8 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
                              (F.min("id").over(key) != F.max("id").over(key)).alias("met"))
     entries = stored(entries.where("met and first is not null").drop("met"), "line-segments")
 
-    ids = entries.select("id").distinct()
+    # Few lines meet others.  Their ids are written first, so that Spark knows how few before it would shuffle all lines.
+    ids = stored(entries.select("id").distinct(), "met-lines")
     texts = lines.join(ids, "id", "left_semi")
     texts = stored(texts.select("id", "line", _letters(F.col("line")).alias("letters")), "line-texts")
 

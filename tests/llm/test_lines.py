@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import lines
 from ledgerline.llm.lines import repeated_lines, within_edits
 
 
@@ -70,3 +71,16 @@ def test_distance_equals_the_built_in_one(spark):
     df = spark.createDataFrame(rows, "a string, b string")
     for k in (0, 1, 2, 3):
         assert df.where(within_edits(F.col("a"), F.col("b"), k) != (F.levenshtein("a", "b") <= k)).isEmpty()
+
+
+def test_lines_that_meet_are_known_before_texts_are_joined(spark, monkeypatch):
+    plans, write = {}, lines.stored
+
+    def recorded(df, label, *args):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, label, *args)
+
+    monkeypatch.setattr(lines, "stored", recorded)
+    df = spark.createDataFrame([(1, "A line that stands in two texts."), (2, "A line that stands in two texts!"), (3, "Another line, which nothing repeats.")], "doc_id long, text string")
+    assert {x.doc_id: x.repeated for x in lines.repeated_lines(df).collect()} == {1: [], 2: [0], 3: []}
+    assert "BroadcastHashJoin" in plans["line-texts"] and "HashAggregate" not in plans["line-texts"]
