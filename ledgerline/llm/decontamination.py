@@ -216,7 +216,8 @@ def remove_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     clean = F.col("text")
     for block in _blocks(benchmark):
         clean = _without(clean, block)
-    out = out.withColumn("__clean", clean)
+    # Exploded, so that the filter below reads the result; else Spark would search every text twice, in twice as many Python workers.
+    out = out.select("*", F.explode(F.array(clean)).alias("__clean"))
     emptied = (F.length(F.trim("__clean")) == 0) & (F.length(F.trim("text")) > 0)
     out = out.where(~F.coalesce(emptied, F.lit(False)))
     changed = ~F.col("__clean").eqNullSafe(F.col("text"))

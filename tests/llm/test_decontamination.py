@@ -71,6 +71,13 @@ def test_removal_leaves_no_passage(spark):
     assert remove_benchmark(d, b.limit(0)).count() == d.count() and remove_benchmark(d.limit(0), b).count() == 0
 
 
+def test_removal_searches_each_text_once(spark):
+    d = spark.createDataFrame([(1, "a text", 6)], "doc_id long, text string, n_chars int")
+    b = spark.createDataFrame([(1, "some passage")], "item_id long, text string")
+    plan = remove_benchmark(d, b)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_index_locates_every_occurrence():
     r = np.random.default_rng(4)
     for _ in range(60):
