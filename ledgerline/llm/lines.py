@@ -24,6 +24,8 @@ from .base import stored
 EDITS = 2
 #: Shorter lines repeat only if they are equal.
 SHORTEST = 20
+#: Numbers of 64 bits that mark the lines which meet others; so the broadcast table stays bounded.
+MARKS = 1 << 20
 
 
 def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
@@ -107,9 +109,13 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
                              (F.min("id").over(key) != F.max("id").over(key)).alias("met"))
     entries = stored(entries.where("met and first is not null").drop("met"), "line-segments")
 
-    # Few lines meet others.  Their ids are written first, so that Spark knows how few before it would shuffle all lines.
+    # Few lines meet others.  Marks for their ids are broadcast, so that the other texts are never shuffled again.
     ids = stored(entries.select("id").distinct(), "met-lines")
-    texts = lines.join(ids, "id", "left_semi")
+    word, bit = F.col("id").bitwiseAND(F.lit(MARKS - 1)), F.shiftrightunsigned("id", 58)
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("bits"))
+    marks = stored(marks, "met-marks")
+    marked = F.call_function("getbit", F.col("bits"), bit.cast("int")) == 1
+    texts = lines.join(F.broadcast(marks), word == F.col("word")).where(marked).join(ids, "id")  # a semi-join would be moved below the marks
     texts = stored(texts.select("id", "line", _letters(F.col("line")).alias("letters")), "line-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:

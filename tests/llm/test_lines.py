@@ -84,3 +84,17 @@ def test_lines_that_meet_are_known_before_texts_are_joined(spark, monkeypatch):
     df = spark.createDataFrame([(1, "A line that stands in two texts."), (2, "A line that stands in two texts!"), (3, "Another line, which nothing repeats.")], "doc_id long, text string")
     assert {x.doc_id: x.repeated for x in lines.repeated_lines(df).collect()} == {1: [], 2: [0], 3: []}
     assert "BroadcastHashJoin" in plans["line-texts"] and "HashAggregate" not in plans["line-texts"]
+
+
+def test_texts_are_marked_before_they_are_shuffled(spark, monkeypatch):
+    plans, write = {}, lines.stored
+    monkeypatch.setattr(lines, "stored", lambda df, label, *args: plans.update({label: df._jdf.queryExecution().executedPlan().toString()}) or write(df, label, *args))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if many lines met others
+    try:
+        df = spark.createDataFrame([(1, "A line that stands in two texts."), (2, "A line that stands in two texts!")], "doc_id long, text string")
+        assert {x.doc_id: x.repeated for x in lines.repeated_lines(df).collect()} == {1: [], 2: [0]}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = plans["line-texts"]
+    assert 0 < plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin")  # the outer join is printed first
