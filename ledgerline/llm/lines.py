@@ -1,10 +1,8 @@
 """Finds lines that repeat across a corpus, also with a few characters changed.
 
-Two lines within ``k`` edits agree on one of ``k + 1`` segments of the shorter line, up to a
-small shift.  So each line is filed under its own segments, and looks up the substrings where
-the segments of lines of its length, or slightly shorter ones, could stand.  What meets is
-verified by a bit-parallel edit distance that follows only the ``2 k + 1`` diagonals which
-``k`` edits can reach.
+Two lines within ``k`` edits agree on one of ``k + 1`` segments, up to a small shift.  Lines of
+about the same length are cut at the same places, so each is filed under a few segments only.
+What meets is verified by following the edits from one common run of characters to the next.
 
 All lines of a segment first meet only its smallest line; after these links are grouped, just
 the pairs that lie in different groups are compared.  So groups of many like lines are joined
@@ -13,6 +11,8 @@ without listing all their pairs.  Everything is built from DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,61 +28,76 @@ SHORTEST = 20
 MARKS = 1 << 20
 
 
-def _segment(length: Column, k: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 0) and size of segment ``k`` of a line; the last segments take the rest."""
-    n = edits + 1
-    size, long = F.floor(length / n), length % n
-    start = size * k + F.greatest(F.lit(0), F.lit(k) - (n - long))
-    return start.cast("int"), (size + (F.lit(k) >= n - long).cast("int")).cast("int")
+def cuts(length: Column, edits: int) -> tuple[Column, Column]:
+    """Lengths by which a line is cut: its own and that of slightly shorter lines, both rounded down by an eighth at most."""
+
+    def rounded(n: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), F.greatest(F.lit((edits - 1).bit_length()), F.length(F.bin(n)) - 4))
+        return (n - n % step).cast("int")
+
+    return rounded(length), rounded(length - edits)
 
 
-def segment_keys(line: Column, length: Column, edits: int) -> tuple[Column, Column]:
-    """Hashes under which a line is filed, and those that it looks up; null where none fits."""
-    key = lambda k, of, start, size: F.xxhash64(F.lit(k), of.cast("int"), F.substring(line, start + 1, size))
-    own = [key(k, length, *_segment(length, k, edits)) for k in range(edits + 1)]
-    sought = []
-    for shorter in range(edits + 1):
+def segment_keys(line: Column, length: Column, cut: Column, lower: Column, edits: int) -> Column:
+    """Hashes of the segments under which a line is filed; lines within ``edits`` edits share one.
+
+    Of the segments of one of two like lines, some segment ``k`` has no edit, ``k`` edits before it
+    and ``edits - k`` after it at most.  The first half is measured from the start of the line, the
+    rest from its end.  Taking a segment at ``n + 1`` places makes up for shifts of up to ``n``.
+    """
+
+    def keys(size: Column) -> Column:
+        found = []
         for k in range(edits + 1):
-            start, size = _segment(length - shorter, k, edits)
-            for shift in range(-edits, edits + shorter + 1):
-                # Edits left of the segment shift it; those right of it must make up the rest.
-                if abs(shift) <= k and abs(shorter - shift) <= edits - k:
-                    inside = (start + shift >= 0) & (start + shift + size <= length)
-                    sought.append(F.when(inside, key(k, length - shorter, start + shift, size)))
-    return F.array(*own), F.array(*sought)
+            start, end = (F.floor(size * j / (edits + 1)).cast("int") for j in (k, k + 1))
+            shifts = min(k, edits - k)
+            first = start if 2 * k <= edits else start + length - size
+            found += [F.xxhash64(F.lit(k), size, F.substring(line, first + n + 1, end - start - shifts)) for n in range(shifts + 1)]
+        return F.array(*found)
+
+    return F.array_distinct(F.when(lower < cut, F.concat(keys(cut), keys(lower))).otherwise(keys(cut)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _common(a: Column, b: Column, i: Column, j: Column) -> Column:
+    """How many characters agree from place ``i`` of one text and ``j`` of the other on, by halving."""
+
+    def halved(most: Column) -> Column:
+        def longer(n: Column, power: Column) -> Column:
+            size = F.call_function("shiftleft", F.lit(1), power)
+            return F.when((n + size <= most) & (F.substring(a, i + n + 1, size) == F.substring(b, j + n + 1, size)), n + size).otherwise(n)
+
+        return F.aggregate(F.sequence(F.length(F.bin(most)) - 1, F.lit(0), F.lit(-1)), F.lit(0), longer)
+
+    return _once(F.least(F.length(a) - i, F.length(b) - j), halved)
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
     """Whether two texts are at most ``edits`` insertions, deletions or substitutions apart.
 
-    Level ``e`` of the state has a bit for each diagonal that ``e`` edits reach so far.
+    For each shift between the texts, it keeps how far into ``a`` a number of edits can lead.
     """
-    width = 2 * edits + 1
-    every = (1 << width) - 1
-    start = F.struct(*[F.lit(sum(1 << (edits + j) for j in range(e + 1))).alias(f"e{e}") for e in range(edits + 1)])
-
-    def step(x: Column, y: Column, state: Column, i: Column) -> Column:
-        same = F.lit(0)
-        for d in range(width):
-            equal = F.coalesce(F.get(y, i + (d - edits)) == F.get(x, i), F.lit(False))
-            same = same.bitwiseOR(F.when(equal, 1 << d).otherwise(0))
-        levels: list[Column] = []
-        for e in range(edits + 1):
-            now = state[f"e{e}"].bitwiseAND(same)
-            if e:
-                before = state[f"e{e - 1}"]
-                now = now.bitwiseOR(before).bitwiseOR(F.shiftright(before, 1)).bitwiseOR(F.shiftleft(levels[-1], 1)).bitwiseAND(F.lit(every))
-            levels.append(now)
-        return F.struct(*[v.alias(f"e{e}") for e, v in enumerate(levels)])
-
-    end = F.length(b) - F.length(a) + edits
-    walk = F.when(F.length(a) > 0, F.sequence(F.lit(0), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
-    # The texts are split into characters once, as elements that the inner walk refers to.
-    split = F.array(F.struct(F.split(a, "").alias("x"), F.split(b, "").alias("y")))
-    follow = lambda t: F.aggregate(walk, start, lambda s, i: step(t["x"], t["y"], s, i), lambda s: s[f"e{edits}"])
-    reached = F.element_at(F.transform(split, follow), 1)
-    bit = F.element_at(F.array(*[F.lit(1 << d) for d in range(width)]), F.greatest(F.lit(1), F.least(F.lit(width), end + 1)))
-    return end.between(0, width - 1) & (reached.bitwiseAND(bit) != 0)
+    if not edits:
+        return a == b
+    apart = F.length(b) - F.length(a)
+
+    def furthest(reached: Column, e: int, d: Column | int) -> Column:
+        """After one more edit than ``reached``, which has the shifts ``1 - e`` to ``e - 1``."""
+        at = lambda shift: F.when((shift >= 0) & (shift <= 2 * e - 2), F.get(reached, shift))
+        d = F.lit(d) if isinstance(d, int) else d
+        return F.least(F.length(a), F.length(b) - d, F.greatest(at(d + e - 1) + 1, at(d + e - 2), at(d + e) + 1))
+
+    def follow(reached: Column, e: int) -> Column:
+        if e == edits:
+            return _once(furthest(reached, e, apart), lambda i: F.substring(a, i + 1, F.length(a)) == F.substring(b, i + apart + 1, F.length(b)))
+        slide = lambda d: _once(furthest(reached, e, d), lambda i: i + _common(a, b, i, i + d))
+        return _once(F.array(*map(slide, range(-e, e + 1))), lambda r: follow(r, e + 1))
+
+    return F.when(F.abs(apart) <= edits, _once(F.array(_common(a, b, F.lit(0), F.lit(0))), lambda r: follow(r, 1))).otherwise(False)
 
 
 def _letters(line: Column) -> Column:
@@ -100,14 +115,13 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     lines = _occurrences(documents).where(F.length("line") >= SHORTEST)
     lines = lines.groupBy(F.xxhash64("line").alias("id")).agg(F.first("line").alias("line"))
     # Written with their lengths: the keys below use them many times.
-    lines = stored(lines.select("id", "line", F.length("line").alias("length")), "distinct-lines", "zstd")
-    own, sought = segment_keys(F.col("line"), F.col("length"), edits)
-    tag = lambda keys, filed: F.transform(keys, lambda k: F.struct(k.alias("key"), F.lit(filed).alias("filed")))
-    entries = lines.select("id", F.explode(F.concat(tag(own, True), tag(sought, False))).alias("e")).select("id", "e.*").where("key is not null")
+    cut, lower = cuts(F.length("line"), edits)
+    lines = stored(lines.select("id", "line", F.length("line").alias("length"), cut.alias("cut"), lower.alias("lower")), "distinct-lines", "zstd")
+    keys = segment_keys(*map(F.col, ("line", "length", "cut", "lower")), edits)
+    entries = lines.select("id", F.explode(keys).alias("key"))
     key = Window.partitionBy("key")
-    entries = entries.select("*", F.min(F.when(F.col("filed"), F.col("id"))).over(key).alias("first"),
-                             (F.min("id").over(key) != F.max("id").over(key)).alias("met"))
-    entries = stored(entries.where("met and first is not null").drop("met"), "line-segments")
+    entries = entries.select("*", F.min("id").over(key).alias("first"), F.max("id").over(key).alias("last"))
+    entries = stored(entries.where("first != last").drop("last"), "line-segments")
 
     # Few lines meet others.  Marks for their ids are broadcast, so that the other texts are never shuffled again.
     ids = stored(entries.select("id").distinct(), "met-lines")
@@ -116,7 +130,7 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     marks = stored(marks, "met-marks")
     marked = F.call_function("getbit", F.col("bits"), bit.cast("int")) == 1
     texts = lines.join(F.broadcast(marks), word == F.col("word")).where(marked).join(ids, "id")  # a semi-join would be moved below the marks
-    texts = stored(texts.select("id", "line", _letters(F.col("line")).alias("letters")), "line-texts")
+    texts = stored(texts.select("id", "line", "length", _letters(F.col("line")).alias("letters")), "line-texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
         a = texts.select(F.col("id").alias("a"), F.col("line").alias("x"), F.col("letters").alias("lx"))
@@ -127,11 +141,11 @@ def line_groups(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 
     links = verified(entries.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct())
     groups = connected_components(links)
-    placed = entries.join(groups, "id", "left").join(texts.select("id", "letters"), "id")
-    placed = placed.select("id", "key", "filed", "letters", F.coalesce("component", "id").alias("group"))
-    left = placed.where("filed").select("key", F.col("id").alias("a"), F.col("group").alias("ga"), F.col("letters").alias("la"))
-    right = placed.where("not filed").select("key", F.col("id").alias("b"), F.col("group").alias("gb"), F.col("letters").alias("lb"))
-    apart = (left.key == right.key) & (F.col("ga") != F.col("gb")) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * edits)
+    placed = entries.join(groups, "id", "left").join(texts.select("id", "length", "letters"), "id")
+    placed = placed.select("id", "key", "length", "letters", F.coalesce("component", "id").alias("group"))
+    left = placed.select("key", F.col("id").alias("a"), F.col("group").alias("ga"), F.col("length").alias("na"), F.col("letters").alias("la"))
+    right = placed.select("key", F.col("id").alias("b"), F.col("group").alias("gb"), F.col("length").alias("nb"), F.col("letters").alias("lb"))
+    apart = (left.key == right.key) & (F.col("ga") < F.col("gb")) & (F.abs(F.col("na") - F.col("nb")) <= edits) & (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2 * edits)
     return connected_components(links.unionByName(verified(left.join(right, apart).select("a", "b").distinct())))
 
 

@@ -73,6 +73,17 @@ def test_distance_equals_the_built_in_one(spark):
         assert df.where(within_edits(F.col("a"), F.col("b"), k) != (F.levenshtein("a", "b") <= k)).isEmpty()
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_like_lines_share_one_of_few_segments(spark, edits):
+    r = random.Random(edits)
+    rows = [(a := "".join(r.choices("abcdefgh é", k=r.randint(20, 300))), edited(r, a, edits)) for _ in range(2000)]
+    df = spark.createDataFrame([x for x in rows if len(x[1]) >= 20], "a string, b string")
+    keys = lambda line: lines.segment_keys(F.col(line), F.length(line), *lines.cuts(F.length(line), edits), edits)
+    df = df.select(keys("a").alias("a"), keys("b").alias("b"))
+    assert df.where(~F.arrays_overlap("a", "b")).isEmpty()
+    assert df.agg(F.avg(F.size("a"))).first()[0] < {1: 3, 2: 5, 3: 8}[edits]
+
+
 def test_lines_that_meet_are_known_before_texts_are_joined(spark, monkeypatch):
     plans, write = {}, lines.stored
 
